@@ -87,8 +87,8 @@ def purchase_timestamp(date_text, time_text, missing_time: str = "null") -> Colu
 
 def elapsed_days(start, end) -> Column:
     """Floor of the elapsed time in days, negative when ``end`` is earlier."""
-    secs = F.timestamp_diff("SECOND", _col(start), _col(end))
-    return F.floor(secs / F.lit(86400)).cast("bigint")
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return F.floor(micros / F.lit(86_400_000_000.0)).cast("bigint")
 
 
 def calendar_features(ts) -> dict[str, Column]:
