@@ -1,7 +1,8 @@
 """Current version of each order: the latest arrival replaces earlier ones.
 
 The winner of an order is the record with the greatest ``loaded_at``, then
-the greatest amount (nulls last). It is chosen with a ``max_by`` aggregate,
+the greatest amount (nulls last); any remaining tie between differing records
+is broken by the other fields, so reruns pick the same record. It is chosen with a ``max_by`` aggregate,
 combined map-side, so an order re-sent many times costs no more than others.
 Merging keeps a ledger of record keys already applied, so merging the same
 records again, or a batch that repeats some of them, changes nothing.
@@ -27,8 +28,10 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return df.withColumn("amount", F.nanvl(F.col("amount"), F.lit(None).cast("double")))
 
 
-def _winner_order():
-    return F.struct(F.col("loaded_at"), F.col("amount").isNotNull(), F.col("amount"))
+def winner_order():
+    """Latest arrival, then greatest amount (nulls last), then the remaining fields, for a total order."""
+    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "loaded_at", "amount")]
+    return F.struct(F.col("loaded_at"), F.col("amount").isNotNull(), F.col("amount"), *[F.col(c) for c in rest])
 
 
 def latest_versions(records: DataFrame, versions_col: str | None = None) -> DataFrame:
@@ -36,7 +39,7 @@ def latest_versions(records: DataFrame, versions_col: str | None = None) -> Data
     payload = [c for c in ORDER_COLUMNS if c != "order_id"]
     count = F.sum(versions_col) if versions_col else F.count(F.lit(1))
     agg = records.groupBy("order_id").agg(
-        F.max_by(F.struct(*payload), _winner_order()).alias("w"), count.cast("bigint").alias("versions")
+        F.max_by(F.struct(*payload), winner_order()).alias("w"), count.cast("bigint").alias("versions")
     )
     return agg.select("order_id", *[F.col(f"w.{c}").alias(c) for c in payload], "versions")
 

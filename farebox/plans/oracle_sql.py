@@ -456,7 +456,31 @@ UNION ALL SELECT DISTINCT 'place', p FROM (
 UNION ALL SELECT DISTINCT 'carrier', c FROM (SELECT out_carrier_id AS c FROM rn UNION ALL SELECT ret_carrier_id FROM rn)
   WHERE c IS NOT NULL AND c NOT IN (SELECT carrier_id FROM dim_carrier)"""
 
-UPSERT_ORDERS_VERSIONS_SQL = """SELECT order_id, count(*) AS versions, max(loaded_at) AS loaded_at FROM raw_purchases GROUP BY 1"""
+# Latest version per order: latest arrival, greatest amount, then the other fields as a total order.
+UPSERT_ORDERS_SQL = """WITH rn AS (
+  SELECT order_id,
+    CASE WHEN trim(customer_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE customer_id END AS customer_id,
+    CASE WHEN trim(purchase_date) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE purchase_date END AS purchase_date,
+    CASE WHEN trim(purchase_time) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE purchase_time END AS purchase_time,
+    CASE WHEN trim(out_origin_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE out_origin_id END AS out_origin_id,
+    CASE WHEN trim(out_dest_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE out_dest_id END AS out_dest_id,
+    CASE WHEN trim(ret_origin_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE ret_origin_id END AS ret_origin_id,
+    CASE WHEN trim(ret_dest_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE ret_dest_id END AS ret_dest_id,
+    CASE WHEN trim(out_carrier_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE out_carrier_id END AS out_carrier_id,
+    CASE WHEN trim(ret_carrier_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE ret_carrier_id END AS ret_carrier_id,
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, tickets, loaded_at
+  FROM raw_purchases
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY order_id) AS versions,
+    row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+      purchase_date DESC NULLS LAST, purchase_time DESC NULLS LAST, out_origin_id DESC NULLS LAST, out_dest_id DESC NULLS LAST,
+      ret_origin_id DESC NULLS LAST, ret_dest_id DESC NULLS LAST, out_carrier_id DESC NULLS LAST,
+      ret_carrier_id DESC NULLS LAST, tickets DESC NULLS LAST) AS r
+  FROM rn
+)
+SELECT order_id, customer_id, purchase_date, purchase_time, out_origin_id, out_dest_id, ret_origin_id, ret_dest_id,
+  out_carrier_id, ret_carrier_id, amount, tickets, loaded_at, versions
+FROM ranked WHERE r = 1"""
 
 
 def oracle_statements() -> dict[str, str]:
@@ -516,4 +540,5 @@ def oracle_statements() -> dict[str, str]:
         "region_of_state": REGION_OF_STATE_SQL,
         "read_calendar_events": READ_CALENDAR_EVENTS_SQL,
         "append_purchase_batch": APPEND_PURCHASE_BATCH_SQL,
+        "upsert_orders": UPSERT_ORDERS_SQL,
     }
