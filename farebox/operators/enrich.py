@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import email_from_name, keyed_draw, region_of_state
+from farebox.operators.joins import BROADCAST_ROW_LIMIT
 
 # Given names and family names used for stand-in customers.
 FIRST_NAMES = (
@@ -64,10 +65,7 @@ def customer_attributes(keys: DataFrame, as_of: str, seed, key: str = "customer_
     return keys.select(
         F.col(key).alias("customer_id"),
         name.alias("name"),
-    ).select(
-        "customer_id",
-        "name",
-        email_from_name(F.col("name"), number, domain).alias("email"),
+        email_from_name(name, number, domain).alias("email"),
         _date_between(signup_lo, day, key, "signup_date", seed).alias("signup_date"),
         _date_between(oldest, youngest, key, "birth_date", seed).alias("birth_date"),
         pick(GENDERS, key, "gender", seed).alias("gender"),
@@ -107,7 +105,7 @@ def place_attributes(keys: DataFrame, municipalities: DataFrame, states: DataFra
         keyed_draw(key, "municipality", m, seed).alias("__idx"),
         street.alias("name"),
     )
-    joined = drawn.join(F.broadcast(lookup), on="__idx", how="left")
+    joined = drawn.join(F.broadcast(lookup) if m <= BROADCAST_ROW_LIMIT else lookup, on="__idx", how="left")
     return joined.select(
         "place_id",
         "name",

@@ -25,6 +25,7 @@ from farebox.plans.features import (
     route_model_frame_from,
     route_model_rows,
 )
+from farebox.session import materialize
 from farebox.sources.sinks import write_csv
 from farebox.sources.travel import sequence_rows
 
@@ -50,11 +51,11 @@ def customer_design(data: DataFrame) -> tuple[DataFrame, list[str]]:
     rows, dummies = one_hot_wide(customer_model_rows(data), levels)
     covariates = CUSTOMER_COVARIATES + dummies
     frame = rows.select("purchase_id", "email", "ts", "duration", "observed", *covariates).dropna()
-    return frame, covariates
+    return materialize(frame), covariates
 
 
 def fit_customer_numeric(data: DataFrame) -> tuple[DataFrame, CoxModel]:
-    frame = customer_model_frame_from(data)
+    frame = materialize(customer_model_frame_from(data))
     return frame, fit_cox(frame, CUSTOMER_COVARIATES)
 
 
@@ -117,7 +118,7 @@ def route_design(data: DataFrame, top_n: int = TOP_N_LEVELS) -> tuple[DataFrame,
     rows, dummies = one_hot_wide(route_model_rows(data, top_n), levels)
     covariates = ROUTE_COVARIATES + dummies
     keep = ["purchase_id", "email", "origin", "destination", "ts", "duration", "observed"] + covariates
-    return rows.select(*keep).dropna(), covariates
+    return materialize(rows.select(*keep).dropna()), covariates
 
 
 def cox_fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def best_rows(scored: DataFrame, score: str = "p") -> DataFrame:
 
 def best_route(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     rows = route_model_rows(export(spark, data_dir))
-    frame = rows.select("purchase_id", "email", "origin", "destination", "ts", "duration", "observed", *ROUTE_COVARIATES).dropna()
+    keep = ["purchase_id", "email", "origin", "destination", "ts", "duration", "observed", *ROUTE_COVARIATES]
+    frame = materialize(rows.select(*keep).dropna())
     model = fit_cox(frame, ROUTE_COVARIATES, penalizer=RIDGE_PENALTY)
     return best_rows(frame.withColumn("p", model.probability(horizon)))
 

@@ -232,6 +232,28 @@ def enrich_carriers(spark: SparkSession, data_dir: str, seed=DEFAULT_SEED) -> Da
     return carrier_attributes(carrier_keys(spark, data_dir), seed)
 
 
+CUSTOMER_ATTRIBUTES = ["name", "email", "signup_date", "birth_date", "gender", "phone", "tier_id"]
+
+
+def enriched_dimensions(spark: SparkSession, data_dir: str, seed=DEFAULT_SEED, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The stored dimensions with their attributes replaced for the raw keys; no row is inserted."""
+    from farebox.operators.enrich import update_by_key
+
+    return {
+        "dim_customer": update_by_key(
+            read_table(spark, data_dir, "dim_customer"), enrich_customers(spark, data_dir, seed, as_of), "customer_id",
+            CUSTOMER_ATTRIBUTES,
+        ),
+        "dim_place": update_by_key(
+            read_table(spark, data_dir, "dim_place"), enrich_places(spark, data_dir, seed), "place_id",
+            ["name", "city", "state", "region"],
+        ),
+        "dim_carrier": update_by_key(
+            read_table(spark, data_dir, "dim_carrier"), enrich_carriers(spark, data_dir, seed), "carrier_id", ["name"]
+        ),
+    }
+
+
 # ------------------------------------------------------------ travel view
 
 

@@ -59,3 +59,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage of a frame that several jobs reuse (a model frame that
+    is fitted and then scored), so neither recomputation nor a lost executor
+    sends work back to the sources.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
