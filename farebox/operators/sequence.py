@@ -43,7 +43,8 @@ def sequence_features(
     Rows of each ``keys`` group are ordered by ``lead_order`` (ascending, nulls
     last), then ``ts``, then ``row_id``. ``keys``, ``ts`` and ``row_id`` must
     be non-null. Adds ``<prefix>prev_ts``, ``next_ts``, ``position``
-    (zero-based), and with ``amount`` also ``prior_sum`` (sum of earlier
+    (zero-based), ``next_same_lead`` (whether the next row has the same
+    ``lead_order`` values), and with ``amount`` also ``prior_sum`` (sum of earlier
     non-null amounts, null when none), ``prior_count`` (earlier non-null
     amounts) and ``prev_amount_null`` (whether the previous row's amount is
     null; null on the first row).
@@ -69,6 +70,7 @@ def sequence_features(
                 f"{prefix}prior_sum": F.sum(amt).over(before),
                 f"{prefix}prior_count": F.coalesce(F.count(amt).over(before), F.lit(0)),
                 f"{prefix}prev_amount_null": F.when(F.row_number().over(w) > 1, F.lag(amt).over(w).isNull()),
+                f"{prefix}next_same_lead": _all_equal([(F.lead(c).over(w), F.col(c)) for c in seg_order]),
             }
         )
         return _finish(out, list(enc), amount, prefix)
@@ -110,6 +112,7 @@ def sequence_features(
         F.sum("__s").over(wk_before).alias("__s_before"),
         F.coalesce(F.sum("__nn").over(wk_before), F.lit(0)).alias("__nn_before"),
         F.lag("__last_null").over(wk).alias("__prev_last_null"),
+        _all_equal([(F.lead(c).over(wk), F.col(c)) for c in seg_order]).alias("__next_same_seg"),
     )
     out = rows.join(summary, on=seg, how="inner")
     first = F.col("__rn") == 1
@@ -121,12 +124,21 @@ def sequence_features(
             f"{prefix}prior_sum": _sum_nullable(F.col("__s_before"), F.col("__in_sum")),
             f"{prefix}prior_count": F.col("__nn_before") + F.col("__in_cnt"),
             f"{prefix}prev_amount_null": F.when(first, F.col("__prev_last_null")).otherwise(F.col("__lag_null")),
+            f"{prefix}next_same_lead": F.when(F.col("__last"), F.col("__next_same_seg")).otherwise(F.lit(True)),
         }
     )
     helper = [c for c in out.columns if c.startswith("__") and c not in df.columns and not c.startswith(prefix)]
     return _finish(out, helper, amount, prefix)
 
 
+def _all_equal(pairs) -> Column:
+    """True when every pair is equal; false when a left value is missing (no next row)."""
+    ok = F.lit(True)
+    for a, b in pairs:
+        ok = ok & F.coalesce(a == b, F.lit(False))
+    return ok
+
+
 def _finish(out: DataFrame, helper: list[str], amount, prefix: str) -> DataFrame:
     out = out.drop(*helper)
     if not amount:
@@ -153,7 +165,7 @@ def spells(
     marked = df.withColumn("__complete", complete)
     with_keys = sequence_features(marked.where("__complete"), keys, ts, row_id, segment_seconds=segment_seconds, prefix="__sp_")
     without = marked.where(~F.col("__complete")).withColumn("__sp_next_ts", F.lit(None).cast("timestamp_ntz"))
-    both = with_keys.drop("__sp_prev_ts", "__sp_position").unionByName(without)
+    both = with_keys.drop("__sp_prev_ts", "__sp_position", "__sp_next_same_lead").unionByName(without)
     nxt = F.col("__sp_next_ts")
     return both.withColumns(
         {

@@ -48,15 +48,24 @@ def customer_sequence(rows: DataFrame, segment_seconds: int | None = 3600) -> Da
             "prior_purchases": F.col("seq_position"),
             "prior_mean_amount": F.when(F.col("seq_prior_count") > 0, F.col("seq_prior_sum") / F.col("seq_prior_count")),
         }
-    ).drop("seq_prev_ts", "seq_next_ts", "seq_position", "seq_prior_sum", "seq_prior_count", "seq_prev_amount_null")
+    ).drop(*[c for c in seq.columns if c.startswith("seq_")])
 
 
 def route_order(rows: DataFrame, segment_seconds: int | None = 3600) -> DataFrame:
-    """Route-order gap, position and historical mean (sum of earlier amounts / earlier rows)."""
+    """Route-order gap, position and historical mean, plus the route spell of each row.
+
+    In route order a customer's rows of one directed route are contiguous and
+    in time order, so the next row of the same route is the next row in
+    route order when it carries the same cities: one ordered pass gives both
+    the route-order features and the route spells. Rows with a null city are
+    never followed and stay censored.
+    """
     seq = sequence_features(
         rows, [CUSTOMER], "ts", "purchase_id", lead_order=ROUTE, amount="amount", segment_seconds=segment_seconds
     )
     pos = F.col("seq_position")
+    follows = F.col("seq_next_same_lead") & F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull()
+    nxt = F.when(follows, F.col("seq_next_ts"))
     return seq.withColumns(
         {
             "days_since_prev": elapsed_days("seq_prev_ts", "ts"),
@@ -64,8 +73,10 @@ def route_order(rows: DataFrame, segment_seconds: int | None = 3600) -> DataFram
             "prior_sum_ratio": F.when(
                 (pos > 0) & ~F.col("seq_prev_amount_null"), F.coalesce(F.col("seq_prior_sum"), F.lit(0.0)) / pos
             ),
+            "duration": F.when(nxt.isNull(), F.lit(CENSORED_DURATION).cast("bigint")).otherwise(elapsed_days("ts", nxt)),
+            "observed": nxt.isNotNull().cast("int"),
         }
-    ).drop("seq_prev_ts", "seq_next_ts", "seq_position", "seq_prior_sum", "seq_prior_count", "seq_prev_amount_null")
+    ).drop(*[c for c in seq.columns if c.startswith("seq_")])
 
 
 def with_calendar(df: DataFrame, ts: str = "ts") -> DataFrame:
@@ -176,10 +187,7 @@ def route_model_rows(data: DataFrame, top_n: int = 10) -> DataFrame:
     rows = mean_encode(rows, "out_dest_city", "amount", "dest_mean")
     rows = cap_rare(rows, "gender", "gender_cap", top_n)
     rows = cap_rare(rows, "tier_name", "tier_cap", top_n)
-    sp = spells(rows, [CUSTOMER] + ROUTE).select("purchase_id", "duration", "observed")
-    ordered = route_order(rows)
-    out = ordered.join(sp, on="purchase_id", how="inner")
-    return with_calendar(out).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
+    return with_calendar(route_order(rows)).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
 
 
 def route_model_frame_from(data: DataFrame) -> DataFrame:

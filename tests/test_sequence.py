@@ -59,6 +59,7 @@ def test_route_order(rows, segment):
     sp = by_key(spells(rows, ["email", "out_origin_city", "out_dest_city"], segment_seconds=segment), "purchase_id")
     for pid, exp in EXPECTED.items():
         assert sp[pid]["duration"] == exp[4], pid
+        assert got[pid]["duration"] == exp[4], pid
         assert got[pid]["days_since_prev"] == exp[5], pid
         assert got[pid]["prior_purchases"] == exp[6], pid
         assert close(got[pid]["prior_sum_ratio"], exp[7]), pid
