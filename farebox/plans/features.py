@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import calendar_features, elapsed_days
-from farebox.operators.encoding import cap_rare, frequency_encode, mean_encode
+from farebox.operators.encoding import cap_rare, frequency_encode, level_stats, mean_encode, top_levels
 from farebox.operators.sequence import CENSORED_DURATION, sequence_features, spells
 from farebox.sources.tables import read_table
 from farebox.sources.travel import parse_travel, read_travel_view, sequence_rows
@@ -178,15 +178,25 @@ def customer_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_model_frame_from(export(spark, data_dir))
 
 
-def route_model_rows(data: DataFrame, top_n: int = 10) -> DataFrame:
-    """All route-model rows with covariates and capped levels, before dropping incomplete ones."""
+def route_levels(data: DataFrame, top_n: int = 10) -> dict[str, tuple[list[str], bool]]:
+    """Kept gender and tier levels of the route model (and whether others exist)."""
     rows = sequence_rows(data, missing_time="midnight")
-    rows = frequency_encode(rows, "out_origin_city", "origin_freq")
-    rows = frequency_encode(rows, "out_dest_city", "dest_freq")
-    rows = mean_encode(rows, "out_origin_city", "amount", "origin_mean")
-    rows = mean_encode(rows, "out_dest_city", "amount", "dest_mean")
-    rows = cap_rare(rows, "gender", "gender_cap", top_n)
-    rows = cap_rare(rows, "tier_name", "tier_cap", top_n)
+    return {c: top_levels(rows, c, top_n) for c in ("gender", "tier_name")}
+
+
+def route_model_rows(data: DataFrame, top_n: int = 10, levels: dict | None = None) -> DataFrame:
+    """All route-model rows with covariates and capped levels, before dropping incomplete ones.
+
+    City frequency and mean amount come from one aggregate per city column;
+    ``levels`` (from :func:`route_levels`) saves recomputing the kept levels.
+    """
+    rows = sequence_rows(data, missing_time="midnight")
+    levels = levels or route_levels(data, top_n)
+    total = rows.count()
+    rows = level_stats(rows, "out_origin_city", "amount", freq_out="origin_freq", mean_out="origin_mean", total=total)
+    rows = level_stats(rows, "out_dest_city", "amount", freq_out="dest_freq", mean_out="dest_mean", total=total)
+    rows = cap_rare(rows, "gender", "gender_cap", kept=levels["gender"][0])
+    rows = cap_rare(rows, "tier_name", "tier_cap", kept=levels["tier_name"][0])
     return with_calendar(route_order(rows)).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
 
 
@@ -202,8 +212,9 @@ def route_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sequence_rows(export(spark, data_dir), missing_time="midnight")
-    rows = frequency_encode(rows, "out_origin_city", "origin_freq")
-    rows = frequency_encode(rows, "out_dest_city", "dest_freq")
+    total = rows.count()
+    rows = frequency_encode(rows, "out_origin_city", "origin_freq", total)
+    rows = frequency_encode(rows, "out_dest_city", "dest_freq", total)
     return rows.select("purchase_id", "origin_freq", "dest_freq")
 
 

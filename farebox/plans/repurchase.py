@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.models.cox import CoxModel, fit_cox
-from farebox.operators.encoding import cap_rare, dummy_levels, one_hot_wide
+from farebox.operators.encoding import capped_dummy_levels, dummy_levels, one_hot_wide
 from farebox.operators.sampling import sample_keys
 from farebox.plans.features import (
     CUSTOMER_COVARIATES,
@@ -22,6 +22,7 @@ from farebox.plans.features import (
     customer_model_frame_from,
     customer_model_rows,
     export,
+    route_levels,
     route_model_frame_from,
     route_model_rows,
 )
@@ -56,7 +57,7 @@ def customer_design(data: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def fit_customer_numeric(data: DataFrame) -> tuple[DataFrame, CoxModel]:
     frame = materialize(customer_model_frame_from(data))
-    return frame, fit_cox(frame, CUSTOMER_COVARIATES)
+    return frame, fit_cox(frame, CUSTOMER_COVARIATES, checkpoint=False)
 
 
 def cox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def customer_repurchase_scores(
     """Per customer, the mean in-sample probability of buying again within ``horizon`` days."""
     data = _keep_sampled(data, fraction, minimum, seed)
     frame, covariates = customer_design(data)
-    model = fit_cox(frame, covariates)
+    model = fit_cox(frame, covariates, checkpoint=False)
     scored = frame.select("email", model.probability(horizon).alias("p"))
     return scored.groupBy("email").agg(F.avg("p").alias("prob_30d"))
 
@@ -112,10 +113,13 @@ def write_customer_repurchase(spark: SparkSession, data_dir: str, out_path: str)
 
 
 def route_design(data: DataFrame, top_n: int = TOP_N_LEVELS) -> tuple[DataFrame, list[str]]:
-    base = sequence_rows(data, missing_time="midnight")
-    capped = cap_rare(cap_rare(base, "gender", "gender_cap", top_n), "tier_name", "tier_cap", top_n)
-    levels = dummy_levels(capped, ["gender_cap", "tier_cap"])
-    rows, dummies = one_hot_wide(route_model_rows(data, top_n), levels)
+    """Complete-case route model rows with numeric covariates and capped-level dummies."""
+    kept = route_levels(data, top_n)
+    levels = {
+        "gender_cap": capped_dummy_levels(*kept["gender"]),
+        "tier_cap": capped_dummy_levels(*kept["tier_name"]),
+    }
+    rows, dummies = one_hot_wide(route_model_rows(data, top_n, kept), levels)
     covariates = ROUTE_COVARIATES + dummies
     keep = ["purchase_id", "email", "origin", "destination", "ts", "duration", "observed"] + covariates
     return materialize(rows.select(*keep).dropna()), covariates
@@ -148,7 +152,7 @@ def best_route(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> Da
     rows = route_model_rows(export(spark, data_dir))
     keep = ["purchase_id", "email", "origin", "destination", "ts", "duration", "observed", *ROUTE_COVARIATES]
     frame = materialize(rows.select(*keep).dropna())
-    model = fit_cox(frame, ROUTE_COVARIATES, penalizer=RIDGE_PENALTY)
+    model = fit_cox(frame, ROUTE_COVARIATES, penalizer=RIDGE_PENALTY, checkpoint=False)
     return best_rows(frame.withColumn("p", model.probability(horizon)))
 
 
@@ -157,7 +161,7 @@ def route_repurchase_scores(
 ) -> DataFrame:
     data = _keep_sampled(data, fraction, minimum, seed)
     frame, covariates = route_design(data)
-    model = fit_cox(frame, covariates, penalizer=RIDGE_PENALTY)
+    model = fit_cox(frame, covariates, penalizer=RIDGE_PENALTY, checkpoint=False)
     return best_rows(frame.withColumn("p", model.probability(horizon)))
 
 

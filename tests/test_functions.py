@@ -15,7 +15,7 @@ from farebox.functions.scalars import (
     region_of_state,
     to_number,
 )
-from farebox.operators.encoding import cap_rare, dummy_levels, one_hot_wide
+from farebox.operators.encoding import cap_rare, capped_dummy_levels, dummy_levels, one_hot_wide, top_levels
 from farebox.operators.tiers import tier_of
 
 
@@ -75,6 +75,16 @@ def test_cap_rare_keeps_top_levels_with_ties_by_level(spark):
     assert [out[i] for i in range(8)] == ["a", "a", "a", "b", "b", "OTHER", "OTHER", "OTHER"]
 
 
+@pytest.mark.parametrize("values,top_n", [("aaabbccd", 2), ("aabbc", 5), ("zzy", 1), ("a", 3)])
+def test_capped_dummy_levels_match_the_capped_column(spark, values, top_n):
+    rows = [(i, v) for i, v in enumerate(values)] + [(len(values), None), (len(values) + 1, None)]
+    df = spark.createDataFrame(rows, "id int, g string")
+    kept, has_other = top_levels(df, "g", top_n)
+    capped = cap_rare(df, "g", "c", kept=kept)
+    assert capped_dummy_levels(kept, has_other) == dummy_levels(capped, ["c"])["c"]
+    assert capped.where(F.col("c").isNull()).count() == 0
+
+
 def test_one_hot_drops_first_level_and_null_is_zero(spark):
     df = spark.createDataFrame([(1, "F"), (2, "M"), (3, "Outro"), (4, None)], "id int, gender string")
     levels = dummy_levels(df, ["gender"])
