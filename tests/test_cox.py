@@ -89,3 +89,28 @@ def test_separated_data_does_not_converge(spark):
     df = spark.createDataFrame(rows, "x double, duration long, observed int").withColumn("duration", F.col("duration"))
     with pytest.raises(CoxFitError):
         fit_cox(df, ["x"], max_iter=30)
+
+
+def test_collected_and_shuffled_duration_sums_agree(spark):
+    from farebox.models.cox import _Problem
+
+    rng = np.random.default_rng(3)
+    n = 2000
+    rows = [
+        (float(rng.normal()), float(rng.integers(0, 4)), int(rng.integers(0, 40)) if rng.random() < 0.7 else 9999, 0)
+        for _ in range(n)
+    ]
+    rows = [(a, b, t, int(t != 9999)) for a, b, t, _ in rows]
+    df = spark.createDataFrame(rows, "a double, b double, duration long, observed int").repartition(5)
+    prob = _Problem(df, ["a", "b"], "duration", "observed")
+    try:
+        beta = np.array([0.3, -0.2])
+        direct, s1 = prob.duration_sums(beta, collect_partials=True)
+        shuffled, s2 = prob.duration_sums(beta, collect_partials=False)
+        assert s1 == s2
+        assert list(direct.columns) == list(shuffled.columns)
+        assert direct["t"].tolist() == shuffled["t"].tolist()
+        np.testing.assert_allclose(direct.drop(columns="t").to_numpy(), shuffled.drop(columns="t").to_numpy(), rtol=1e-12)
+        assert int(direct["d"].sum()) == sum(r[3] for r in rows)
+    finally:
+        prob.release()
