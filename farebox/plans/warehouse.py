@@ -351,10 +351,22 @@ def check_warehouse(tables: dict[str, DataFrame]) -> None:
         ),
         "limits": column_limit_violations(tables),
     }
-    for kind, df in problems.items():
-        bad = df.limit(5).collect()
-        if bad:
-            raise WarehouseCheckError(f"{kind} check failed, e.g. {[r.asDict() for r in bad]}")
+    failed = violation_counts(problems)
+    for kind in problems:
+        if failed.get(kind):
+            bad = problems[kind].limit(5).collect()
+            raise WarehouseCheckError(f"{kind} check failed ({failed[kind]} rows), e.g. {[r.asDict() for r in bad]}")
+
+
+def violation_counts(problems: dict[str, DataFrame]) -> dict[str, int]:
+    """Violating rows per check kind, all kinds counted in one job.
+
+    Each kind's rows are tagged and counted after a union, so a clean
+    warehouse costs one job; examples are fetched only for a failed kind.
+    """
+    tagged = [df.select(F.lit(kind).alias("kind")) for kind, df in problems.items()]
+    rows = reduce(DataFrame.unionByName, tagged).groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r["kind"]: int(r["n"]) for r in rows}
 
 
 def load_warehouse_into(

@@ -130,3 +130,18 @@ def test_enrichment_updates_without_inserting(spark, sf_small):
     assert untouched.exceptAll(new.join(raw_keys, "customer_id", "left_anti")).count() == 0
     touched = new.join(raw_keys, "customer_id", "left_semi")
     assert touched.where(F.col("phone").isNotNull()).count() == 0
+
+
+def test_warehouse_checks_pass_clean_tables_and_catch_broken_ones(spark, odd_dir):
+    tables = warehouse.build_warehouse(
+        warehouse.raw(spark, odd_dir), read_table(spark, odd_dir, "municipalities"), read_table(spark, odd_dir, "states")
+    )
+    warehouse.check_warehouse(tables)
+    customers = tables["dim_customer"]
+    repeated = dict(tables, dim_customer=customers.unionByName(customers.limit(1)))
+    with pytest.raises(warehouse.WarehouseCheckError, match="keys check failed"):
+        warehouse.check_warehouse(repeated)
+    first = customers.select("customer_id").orderBy("customer_id").first()[0]
+    orphaned = dict(tables, dim_customer=customers.where(F.col("customer_id") != first))
+    with pytest.raises(warehouse.WarehouseCheckError, match="references check failed"):
+        warehouse.check_warehouse(orphaned)
