@@ -146,6 +146,25 @@ def observed_repurchase_rate(spark: SparkSession, data_dir: str, horizon: int =
     return agg.withColumn("rate", F.col("repurchases") / F.col("spells"))
 
 
+def route_repurchase_rate(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Per directed city pair, the share of purchases rebought on that route within ``horizon`` days.
+
+    The descriptive side of the route model: a spell is a purchase of a
+    route, a repurchase one followed by the same customer's next purchase
+    of the same route within the horizon. Rows without both cities have no
+    route and are left out. Spells are computed per segment (skew-safe) and
+    the per-route counts are combined map-side before the shuffle.
+    """
+    rows = sequence_rows(export(spark, data_dir), missing_time="midnight")
+    rows = rows.where(F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull())
+    sp = spells(rows, [CUSTOMER] + ROUTE)
+    rep = ((F.col("observed") == 1) & (F.col("duration") <= horizon)).cast("int")
+    agg = sp.groupBy(F.col(ROUTE[0]).alias("origin"), F.col(ROUTE[1]).alias("destination")).agg(
+        F.count(F.lit(1)).alias("spells"), F.sum(rep).alias("repurchases")
+    )
+    return agg.withColumn("rate", F.col("repurchases") / F.col("spells"))
+
+
 def approx_gap_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of observed gaps, by stored tier.
 

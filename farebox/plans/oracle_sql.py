@@ -202,6 +202,14 @@ rf AS (
 ROUTE_SPELLS_SQL = f"""WITH {TRAVEL_CTE}, {_ROUTE_ROWS}
 SELECT purchase_id, email, out_origin_city AS origin, out_dest_city AS destination, {_SPELL_COLS} FROM rf"""
 
+ROUTE_REPURCHASE_RATE_SQL = f"""WITH {TRAVEL_CTE}, {_ROUTE_ROWS},
+sp AS (SELECT out_origin_city, out_dest_city, {_SPELL_COLS} FROM rf
+       WHERE out_origin_city IS NOT NULL AND out_dest_city IS NOT NULL)
+SELECT out_origin_city AS origin, out_dest_city AS destination, count(*) AS spells,
+  sum(CASE WHEN observed = 1 AND duration <= 30 THEN 1 ELSE 0 END)::BIGINT AS repurchases,
+  sum(CASE WHEN observed = 1 AND duration <= 30 THEN 1 ELSE 0 END) / count(*) AS rate
+FROM sp GROUP BY out_origin_city, out_dest_city"""
+
 PRIOR_SUM_RATIO_SQL = f"""WITH {TRAVEL_CTE}, {_ROUTE_ROWS}
 SELECT purchase_id, email, prior_sum_ratio FROM rf"""
 
@@ -503,6 +511,7 @@ def oracle_statements() -> dict[str, str]:
         "calendar_features": CALENDAR_FEATURES_SQL,
         "read_travel_export": READ_TRAVEL_EXPORT_SQL,
         "route_spells": ROUTE_SPELLS_SQL,
+        "route_repurchase_rate": ROUTE_REPURCHASE_RATE_SQL,
         "prior_sum_ratio": PRIOR_SUM_RATIO_SQL,
         "route_order_features": ROUTE_ORDER_FEATURES_SQL,
         "city_frequency": CITY_FREQUENCY_SQL,
