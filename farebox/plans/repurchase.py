@@ -46,13 +46,18 @@ def _keep_sampled(data: DataFrame, fraction: float, minimum: int, seed: int) ->
 # ------------------------------------------------------------ customer model
 
 
-def customer_design(data: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Complete-case customer model rows with numeric covariates and dummies."""
+def customer_rows_wide(data: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All customer model rows with numeric covariates and dummies, incomplete ones included."""
     levels = dummy_levels(sequence_rows(data), DUMMY_COLUMNS)
     rows, dummies = one_hot_wide(customer_model_rows(data), levels)
     covariates = CUSTOMER_COVARIATES + dummies
-    frame = rows.select("purchase_id", "email", "ts", "duration", "observed", *covariates).dropna()
-    return materialize(frame), covariates
+    return rows.select("purchase_id", "email", "ts", "duration", "observed", *covariates), covariates
+
+
+def customer_design(data: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Complete-case customer model rows with numeric covariates and dummies."""
+    rows, covariates = customer_rows_wide(data)
+    return materialize(rows.dropna()), covariates
 
 
 def fit_customer_numeric(data: DataFrame) -> tuple[DataFrame, CoxModel]:
@@ -105,6 +110,31 @@ def customer_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_repurchase_scores(export(spark, data_dir))
 
 
+def next_purchase_forecast(data: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per customer, the chance of another purchase within ``horizon`` days of the latest one.
+
+    The customer model is fitted on the complete-case rows as for the
+    in-sample scores; each customer's latest purchase (by time, then
+    purchase id) is then scored. That row is the open spell whose outcome
+    is still unknown, so this is a forecast rather than a fitted value. A
+    latest row with a missing covariate gets a null probability.
+    """
+    rows, covariates = customer_rows_wide(data)
+    frame = materialize(rows.dropna())
+    model = fit_cox(frame, covariates, checkpoint=False)
+    latest = rows.groupBy("email").agg(
+        F.max_by(F.struct(*rows.columns), F.struct("ts", "purchase_id")).alias("r")
+    ).select("r.*")
+    return latest.select(
+        "email", F.col("purchase_id").alias("last_purchase_id"), F.col("ts").alias("last_purchase_ts"),
+        model.probability(horizon).alias("prob_30d"),
+    )
+
+
+def customer_next_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_purchase_forecast(export(spark, data_dir))
+
+
 def write_customer_repurchase(spark: SparkSession, data_dir: str, out_path: str) -> None:
     write_csv(customer_repurchase(spark, data_dir), out_path, order_by=["email"])
 

@@ -114,3 +114,28 @@ def test_collected_and_shuffled_duration_sums_agree(spark):
         assert int(direct["d"].sum()) == sum(r[3] for r in rows)
     finally:
         prob.release()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_next_purchase_forecast_scores_each_latest_purchase(spark, data_root, folder):
+    import os
+
+    from farebox.plans import repurchase
+    from farebox.plans.features import export
+
+    data = export(spark, os.path.join(data_root, folder))
+    rows, covariates = repurchase.customer_rows_wide(data)
+    model = fit_cox(rows.dropna(), covariates)
+    pdf = rows.toPandas().sort_values(["email", "ts", "purchase_id"])
+    latest = pdf.groupby("email").tail(1).set_index("email")
+    x = latest[covariates].to_numpy(dtype=float)
+    h30 = math.exp(model.log_cumulative_hazard_at(30))
+    expected = 1.0 - np.exp(-h30 * np.exp(x @ model.coefficients))
+    got = repurchase.next_purchase_forecast(data).toPandas().set_index("email")
+    assert sorted(got.index) == sorted(latest.index)
+    got = got.loc[latest.index]
+    assert (got["last_purchase_id"] == latest["purchase_id"]).all()
+    complete = ~np.isnan(expected)
+    assert got["prob_30d"].isna().to_numpy().tolist() == (~complete).tolist()
+    np.testing.assert_allclose(got["prob_30d"].to_numpy()[complete], expected[complete], rtol=1e-6, atol=1e-12)
+    assert ((got["prob_30d"].dropna() >= 0) & (got["prob_30d"].dropna() <= 1)).all()
