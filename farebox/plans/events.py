@@ -18,6 +18,7 @@ from farebox.operators import affinity
 from farebox.operators.joins import checked_broadcast
 from farebox.operators.keys import number_copies
 from farebox.plans.features import export
+from farebox.session import materialize
 from farebox.sources.sinks import write_csv
 from farebox.sources.tables import read_table
 from farebox.sources.travel import parse_calendar, parse_travel
@@ -170,7 +171,12 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_model(spark: SparkSession, data_dir: str):
-    rows = _complete_pairs(spark, data_dir).persist()
+    """Complete pairs written to the checkpoint folder, and the model fitted on the training share.
+
+    The written copy serves the label check, the fit and the hold-out rows,
+    so they all read the same pairs and nothing stays cached afterwards.
+    """
+    rows = materialize(_complete_pairs(spark, data_dir))
     if not _two_labels(rows):
         return rows, None
     return rows, fit_logistic(rows.where(F.col("test") == 0), affinity.FEATURES, "label")
