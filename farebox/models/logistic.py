@@ -47,13 +47,30 @@ class LogisticModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(fill_null)))
 
 
-def fit_logistic(df: DataFrame, features: list[str], label: str, c: float = 1.0, max_iter: int = 100, tol: float = 1e-10):
-    """Newton iterations with step halving; ``c`` is the inverse penalty strength."""
+def fit_logistic(
+    df: DataFrame,
+    features: list[str],
+    label: str,
+    c: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+    checkpoint: bool = True,
+):
+    """Newton iterations with step halving; ``c`` is the inverse penalty strength.
+
+    The training rows are checkpointed before the iterations;
+    ``checkpoint=False`` only caches them, for input the caller has
+    already checkpointed.
+    """
     checkpoint_root(df.sparkSession)
     cols = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
-    staged = df.select(F.col(label).cast("double").alias("y"), *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    data = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    staged.unpersist()
+    projected = df.select(F.col(label).cast("double").alias("y"), *cols)
+    if checkpoint:
+        staged = projected.persist(StorageLevel.MEMORY_AND_DISK)
+        data = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        staged.unpersist()
+    else:
+        data = projected.persist(StorageLevel.MEMORY_AND_DISK)
     p = len(features) + 1
     names = [f"x{i}" for i in range(len(features))]
 

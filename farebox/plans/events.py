@@ -179,7 +179,7 @@ def _split_model(spark: SparkSession, data_dir: str):
     rows = materialize(_complete_pairs(spark, data_dir))
     if not _two_labels(rows):
         return rows, None
-    return rows, fit_logistic(rows.where(F.col("test") == 0), affinity.FEATURES, "label")
+    return rows, fit_logistic(rows.where(F.col("test") == 0), affinity.FEATURES, "label", checkpoint=False)
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
