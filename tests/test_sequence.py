@@ -63,3 +63,41 @@ def test_route_order(rows, segment):
         assert got[pid]["days_since_prev"] == exp[5], pid
         assert got[pid]["prior_purchases"] == exp[6], pid
         assert close(got[pid]["prior_sum_ratio"], exp[7]), pid
+
+
+@pytest.fixture(scope="module")
+def hot_rows(spark):
+    # Made-up purchases: customer "hot" holds over a third of all rows, with repeated
+    # timestamps, missing amounts and missing cities spread over many hours and days.
+    import random
+
+    rnd = random.Random(11)
+    data = []
+    for i in range(900):
+        who = "hot" if i % 5 < 2 else f"c{i % 37}"
+        day = 1 + rnd.randrange(28)
+        hour = rnd.choice([0, 0, 7, 13, 23])
+        city = rnd.choice(["X", "Y", "Z", None])
+        amount = None if rnd.random() < 0.15 else str(rnd.randrange(10, 500))
+        data.append(
+            dict(
+                purchase_id=f"{i:04d}", email=who, purchase_date=f"2024-0{1 + rnd.randrange(3)}-{day:02d}",
+                purchase_time=f"{hour:02d}:{rnd.choice([0, 30]):02d}:00", out_origin_city=city,
+                out_dest_city=rnd.choice(["X", "Y"]), amount=amount,
+            )
+        )
+    return sequence_rows(export_rows(spark, data), missing_time="midnight")
+
+
+@pytest.mark.parametrize("order", ["time", "route"])
+def test_segmented_pass_equals_one_window_per_customer_for_a_hot_customer(hot_rows, order):
+    build = customer_sequence if order == "time" else route_order
+    cols = ["duration", "observed", "days_since_prev", "prior_purchases"]
+    cols += ["prior_mean_amount"] if order == "time" else ["prior_sum_ratio"]
+    whole = by_key(build(hot_rows, segment_seconds=None), "purchase_id")
+    for segment in (3600, 86400):
+        split = by_key(build(hot_rows, segment_seconds=segment), "purchase_id")
+        assert split.keys() == whole.keys()
+        for pid, w in whole.items():
+            for c in cols:
+                assert close(split[pid][c], w[c]), (segment, pid, c)
