@@ -139,3 +139,19 @@ def test_next_purchase_forecast_scores_each_latest_purchase(spark, data_root, fo
     assert got["prob_30d"].isna().to_numpy().tolist() == (~complete).tolist()
     np.testing.assert_allclose(got["prob_30d"].to_numpy()[complete], expected[complete], rtol=1e-6, atol=1e-12)
     assert ((got["prob_30d"].dropna() >= 0) & (got["prob_30d"].dropna() <= 1)).all()
+
+
+def test_merged_moments_equal_spark_aggregates(spark):
+    from farebox.models.cox import _moments
+
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.normal(1e6, 3.0)), float(rng.integers(0, 5)), 0.1, int(i)) for i in range(3001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, t long").repartition(7)
+    n, mean, m2, lo, hi = _moments(df, ["a", "b", "c"])
+    want = df.agg(
+        *[F.avg(c) for c in "abc"], *[F.stddev_samp(c) for c in "abc"], *[F.min(c) for c in "abc"], *[F.max(c) for c in "abc"]
+    ).first()
+    assert n == 3001
+    np.testing.assert_allclose(mean, list(want[0:3]), rtol=1e-12)
+    np.testing.assert_allclose(np.sqrt(m2 / (n - 1)), list(want[3:6]), rtol=1e-9, atol=1e-12)
+    assert list(lo) == list(want[6:9]) and list(hi) == list(want[9:12])
