@@ -33,7 +33,8 @@ SLACK = 0.2
 COMPARE_ALL = 1024
 MAX_BUCKET = 100_000
 MAX_DEPTH = 6
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 4096
 _SEED = np.uint64(0x632BE59BD9B4E019)
 _MAX_TEXTS = 1 << 20
 
@@ -155,8 +156,8 @@ def _roots(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray
 
 def _alike(sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs whose sketches agree in enough of the places that either fills."""
-    for at in range(0, len(sketches), 64):
-        part, rest = sketches[at : at + 64, None], sketches[None, at:]
+    for at in range(0, len(sketches), 32):
+        part, rest = sketches[at : at + 32, None], sketches[None, at:]
         same = ((part == rest) & (part > 0)).sum(2, dtype=np.int16)
         filled = ((part | rest) > 0).sum(2, dtype=np.int16)
         a, b = np.nonzero(same >= (SIMILARITY - SLACK) * filled)
@@ -302,7 +303,7 @@ def jaccard_classes(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES,
     )
     groups = connected_components(candidate_links(classes, max_bucket))
     groups = groups.union(groups.select("root", "root").distinct()).join(classes.select(F.col("class").alias("node"), "copies", "size"), "node")
-    blocks = groups.groupBy("root").agg(F.ceil(F.sum("size") / block_shingles).alias("n_blocks"))
+    blocks = groups.groupBy("root").agg(F.ceil(F.greatest(F.sum("size") / block_shingles, F.count("*") / BLOCK_TEXTS)).alias("n_blocks"))
     members = groups.join(blocks, "root").select(F.col("node").alias("class"), "root", "copies", F.pmod("node", "n_blocks").alias("block"), "n_blocks")
 
     texts = join_group_table(documents.select(class_key().alias("class"), "text"), members, ["class"], salts=1).where("root is not null")

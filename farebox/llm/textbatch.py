@@ -12,9 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_WHITE = ~WHITE_SPACE
@@ -55,7 +57,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np
 
 
 def text_udf(compute: Callable[[np.ndarray, np.ndarray], pa.Array], returns: str):
-    """Arrow UDF for a text column; ``compute`` gets slices of the texts and returns one value for each."""
+    """Arrow UDF for a text column; ``compute`` gets slices of the texts and returns one value for each.
+
+    The session's Arrow batches are cut to ``BATCH_BYTES``, so that runs of very long texts do not fill a worker.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def apply(column: pa.Array) -> pa.Array:
         parts = [compute(*part) for part in text_slices(column)]
