@@ -21,7 +21,7 @@ from farebox.llm.textbatch import WHITE_SPACE, mix, span_hashes, text_udf
 VOCABULARY = "word_bpe_49k.json"
 #: Of 16 white spaces, this many end a chunk.
 CUTS_OF_16 = 15
-CACHE_CHUNKS = 3 << 19
+CACHE_CHUNKS = 1 << 19
 
 
 class ChunkEncoder:

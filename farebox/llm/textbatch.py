@@ -65,6 +65,7 @@ def text_udf(compute: Callable[[np.ndarray, np.ndarray], pa.Array], returns: str
 
     def apply(column: pa.Array) -> pa.Array:
         parts = [compute(*part) for part in text_slices(column)]
+        pa.default_memory_pool().release_unused()  # workers live on after the job
         return pa.concat_arrays(parts) if parts else compute(np.zeros(0, np.uint8), np.zeros(1, np.int64))
 
     return F.arrow_udf(apply, returns)
