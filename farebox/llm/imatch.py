@@ -16,8 +16,8 @@ from farebox.session import checkpoint_root
 #: Least and greatest share of all texts that hold a word of the lexicon. A text has n distinct words on average, so
 #: at most n / LEAST_SHARE words reach the least share, however many texts there are.
 LEAST_SHARE, GREATEST_SHARE = 0.005, 0.2
-#: (parts, of how many): 32 parts that together hold the whole lexicon, and 32 small ones for long texts.
-PARTS = ((32, 32), (32, 512))
+#: The lexicon is dealt into 32 parts. For long texts, whose words fill all of these, 32 of 512 smaller parts count too.
+PARTS, SMALL_PARTS = 32, 512
 _EMPTY = "-"
 
 
@@ -45,16 +45,21 @@ def add_fingerprints(rows: DataFrame, lexicon: DataFrame, texts: dict[str, str])
         words, known = f"words_of_text_{number}", f"known_words_of_text_{number}"
         rows = rows.withColumn(words, distinct_words(F.col(text))).withColumn(known, F.array_intersect(words, lexicon.scalar()))
         rows = rows.withColumn(known, F.when(F.size(known) > 0, F.col(known)).otherwise(F.col(words))).drop(words)
-    for number, (text, fingerprint) in enumerate(texts.items()):
-        rows = rows.withColumn(fingerprint, _hash_parts(F.col(f"known_words_of_text_{number}")))
+    for number, fingerprint in enumerate(texts.values()):
+        rows = _hash_parts(rows, f"known_words_of_text_{number}", fingerprint)
     return rows.drop(*(f"known_words_of_text_{number}" for number in range(len(texts))))
 
 
-def _hash_parts(words: Column) -> Column:
-    part_of = lambda part, of: F.xxhash64(F.filter(words, lambda w: F.pmod(w, F.lit(of)) == part))
-    hashes = [part_of(part, of) for parts, of in PARTS for part in range(parts)]
+def _hash_parts(rows: DataFrame, words: str, fingerprint: str) -> DataFrame:
+    """Hash each part's words. They are dealt in two steps, so that a part's filter sees a few words, not all."""
+    part = lambda column, of, number: F.filter(column, lambda w: F.pmod(w, F.lit(of)) == number)
+    small = f"{words}_small"
+    quarters = [f"{words}_{number}_of_4" for number in range(4)]
+    rows = rows.withColumns({small: F.filter(words, lambda w: F.pmod(w, F.lit(SMALL_PARTS)) < PARTS), **{q: part(words, 4, n) for n, q in enumerate(quarters)}})
+    hashes = [F.xxhash64(part(quarters[n % 4], PARTS, n)) for n in range(PARTS)] + [F.xxhash64(part(small, SMALL_PARTS, n)) for n in range(PARTS)]
     nothing = F.xxhash64(F.array().cast("array<bigint>"))
-    return F.array_join(F.transform(F.array(*hashes), lambda h: F.when(h == nothing, _EMPTY).otherwise(F.lower(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF)))))), " ")
+    shown = F.transform(F.array(*hashes), lambda h: F.when(h == nothing, _EMPTY).otherwise(F.lower(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))))))
+    return rows.withColumn(fingerprint, F.array_join(shown, " ")).drop(small, *quarters)
 
 
 def likeness(a: Column, b: Column) -> Column:
