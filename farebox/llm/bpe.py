@@ -31,7 +31,10 @@ class ChunkEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self._start(Tokenizer.from_file(path), cuts_of_16, cache_chunks)
+
+    def _start(self, tokenizer, cuts_of_16: int, cache_chunks: int) -> None:
+        self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts_of_16, self.cache_chunks = cuts_of_16, cache_chunks
