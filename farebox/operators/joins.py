@@ -18,15 +18,3 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     n = small.limit(limit + 1).count()
     return F.broadcast(small) if n <= limit else small
 
-
-def bounded_levels(df: DataFrame, column: str, limit: int) -> list:
-    """Distinct non-null values of ``column``, refusing more than ``limit`` of them.
-
-    The sort after the limit makes the fetch one job over all partitions
-    instead of the widening partition-by-partition passes of a bare limit.
-    """
-    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    levels = distinct.limit(limit + 1).orderBy(column).collect()
-    if len(levels) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many to encode")
-    return sorted(r[0] for r in levels)

@@ -23,8 +23,8 @@ ORDER_COLUMNS = [
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """Raw records with the null-token rule on text ids and times, and NaN amounts as null."""
-    df = apply_null_tokens(raw.select(*ORDER_COLUMNS), TEXT_COLUMNS)
+    """Raw records with the null-token rule on ids and times, and NaN amounts as null; dates stay text as typed."""
+    df = apply_null_tokens(raw.select(*ORDER_COLUMNS), [c for c in TEXT_COLUMNS if c != "purchase_date"])
     return df.withColumn("amount", F.nanvl(F.col("amount"), F.lit(None).cast("double")))
 
 

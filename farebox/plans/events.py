@@ -199,6 +199,35 @@ def event_affinity_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("email", *affinity.EVENT_COLUMNS, "label", prob.alias("probability"))
 
 
-def write_event_affinity_all_pairs(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Score all pairs, report the hold-out accuracy, and write the scores by probability."""
+def write_event_affinity_all_pairs(spark: SparkSession, data_dir: str, out_path: str) -> float | None:
+    """Score all pairs and write the scores by probability. Returns the hold-out accuracy, null without a model."""
     write_csv(event_affinity_all_pairs(spark, data_dir), out_path, order_by=[F.desc("probability"), "email", "event_name"])
+    found = holdout_accuracy(spark, data_dir).first()
+    return found.accuracy if found else None
+
+
+def event_demand_lift(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Purchases towards each event's city in the ``days`` up to the event, against the usual number.
+
+    Purchases are counted per city and day first, so a city bought by many
+    sends few rows into the join. The lift is null where the purchases do not
+    cover the whole time before the event.
+    """
+    parsed, events = _inputs(spark, data_dir)
+    bought = parsed.where(F.col("purchase_day").isNotNull())
+    covered = bought.agg(F.min("purchase_day").alias("first_day"), F.max("purchase_day").alias("last_day"))
+    daily = bought.groupBy(F.col("out_dest_city").alias("event_city"), F.col("out_dest_state").alias("event_state"), "purchase_day").agg(F.count(F.lit(1)).alias("n"))
+    places = events.select("event_city", "event_state", "event_date").distinct()
+    before = F.col("purchase_day").between(F.date_sub("event_date", days - 1), F.col("event_date"))
+    counted = daily.join(checked_broadcast(places), on=["event_city", "event_state"]).groupBy("event_city", "event_state", "event_date").agg(
+        F.sum("n").alias("all_days"), F.sum(F.when(before, F.col("n")).otherwise(0)).alias("in_window")
+    )
+    counted = counted.withColumnsRenamed({"event_city": "c", "event_state": "s", "event_date": "d"})
+    same = (F.col("event_city") == F.col("c")) & (F.col("event_state") == F.col("s")) & (F.col("event_date") == F.col("d"))
+    span = F.datediff(covered.select("last_day").scalar(), covered.select("first_day").scalar()) + 1
+    whole = (F.date_sub("event_date", days - 1) >= covered.select("first_day").scalar()) & (F.col("event_date") <= covered.select("last_day").scalar())
+    rows = events.join(counted, same, "left").select(
+        "event_name", "event_date", "event_city", "event_state", F.when(whole, F.coalesce("in_window", F.lit(0))).cast("bigint").alias("purchases_30d"),
+        (F.coalesce("all_days", F.lit(0)) * float(days) / span).alias("usual_30d"),
+    )
+    return rows.select("event_name", "event_date", "event_city", "event_state", "purchases_30d", "usual_30d", (F.col("purchases_30d") / F.nullif(F.col("usual_30d"), F.lit(0.0))).alias("lift"))

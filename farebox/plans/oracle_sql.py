@@ -468,7 +468,7 @@ UNION ALL SELECT DISTINCT 'carrier', c FROM (SELECT out_carrier_id AS c FROM rn
 UPSERT_ORDERS_SQL = """WITH rn AS (
   SELECT order_id,
     CASE WHEN trim(customer_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE customer_id END AS customer_id,
-    CASE WHEN trim(purchase_date) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE purchase_date END AS purchase_date,
+    purchase_date,
     CASE WHEN trim(purchase_time) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE purchase_time END AS purchase_time,
     CASE WHEN trim(out_origin_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE out_origin_id END AS out_origin_id,
     CASE WHEN trim(out_dest_id) IN ('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None') THEN NULL ELSE out_dest_id END AS out_dest_id,
@@ -491,6 +491,33 @@ SELECT order_id, customer_id, purchase_date, purchase_time, out_origin_id, out_d
 FROM ranked WHERE r = 1"""
 
 
+COHORT_RETENTION_SQL = f"""WITH {RAW_RECORDS_CTE},
+m AS (SELECT DISTINCT customer_id, date_trunc('month', purchase_day) AS month FROM kept WHERE purchase_day IS NOT NULL AND customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, month)::INT AS months_since, cohort_size,
+  count(*) AS active_customers, count(*) / cohort_size::DOUBLE AS retention
+FROM m JOIN c USING (customer_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size"""
+
+TIER_REFRESH_HISTORY_SQL = """WITH d AS (
+  SELECT customer_id, snapshot_date, max(tier_id) AS t FROM customer_tier_snapshots GROUP BY ALL
+), l AS (
+  SELECT *, lag(t) OVER w AS old, row_number() OVER w AS n FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)
+)
+SELECT snapshot_date, customer_id, old AS old_tier_id, t AS new_tier_id FROM l WHERE n > 1 AND old IS DISTINCT FROM t"""
+
+EVENT_DEMAND_LIFT_SQL = """WITH p AS (
+  SELECT out_dest_city AS c, out_dest_state AS s, try_strptime(purchase_date, '%Y-%m-%d')::DATE AS day FROM travel_export
+  WHERE regexp_full_match(purchase_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(purchase_date, '%Y-%m-%d') IS NOT NULL
+), r AS (SELECT min(day) AS a, max(day) AS b FROM p),
+e AS (SELECT *, strptime(event_date, '%d/%m/%Y')::DATE AS ed, row_number() OVER () AS k FROM calendar_events),
+j AS (SELECT e.k, count(p.day) AS n, count(p.day) FILTER (p.day BETWEEN e.ed - 29 AND e.ed) AS w
+      FROM e LEFT JOIN p ON p.c = e.event_city AND p.s = e.event_state GROUP BY e.k),
+o AS (SELECT event_name, ed, event_city, event_state, CASE WHEN ed - 29 >= a AND ed <= b THEN w END AS w, n * 30.0 / (b - a + 1)::DOUBLE AS u
+      FROM e JOIN j USING (k), r)
+SELECT event_name, ed AS event_date, event_city, event_state, w AS purchases_30d, u AS usual_30d, w / nullif(u, 0) AS lift FROM o"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL, for the jobs whose result SQL can state exactly."""
     return {
@@ -550,4 +577,7 @@ def oracle_statements() -> dict[str, str]:
         "read_calendar_events": READ_CALENDAR_EVENTS_SQL,
         "append_purchase_batch": APPEND_PURCHASE_BATCH_SQL,
         "upsert_orders": UPSERT_ORDERS_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "tier_refresh_history": TIER_REFRESH_HISTORY_SQL,
+        "event_demand_lift": EVENT_DEMAND_LIFT_SQL,
     }

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import email_from_name, keyed_draw, region_of_state
@@ -461,3 +461,18 @@ def append_batch(
     fresh = fact.join(existing["fact_purchase"].select("purchase_id"), on="purchase_id", how="left_anti")
     counts["fact_purchase"] = append_table(fresh.select(*existing["fact_purchase"].columns), f"{base}/fact_purchase")
     return counts
+
+
+def tier_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose tier changed, per snapshot of the customer dimension.
+
+    Each snapshot is compared with the latest earlier one that holds the
+    customer, so missing days hide no change. Of repeated rows in a snapshot
+    the greatest tier counts.
+    """
+    daily = read_table(spark, data_dir, "customer_tier_snapshots").groupBy("customer_id", "snapshot_date").agg(F.max("tier_id").alias("new_tier_id"))
+    before = F.lag(F.struct("new_tier_id")).over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    compared = daily.withColumn("before", before).where(F.col("before").isNotNull())
+    return compared.where(~F.col("before.new_tier_id").eqNullSafe(F.col("new_tier_id"))).select(
+        "snapshot_date", "customer_id", F.col("before.new_tier_id").alias("old_tier_id"), "new_tier_id"
+    )

@@ -14,10 +14,11 @@ def write_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Write a result as header CSV; ``order_by`` fixes the row order within the output.
 
     The range-partitioned sort keeps the write parallel: part files follow
-    the order, so reading them in name order gives the ordered result.
+    the order, so reading them in name order gives the ordered result. Quotes
+    in texts are doubled, as ``read_csv_columns`` and spreadsheets expect.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -7,6 +7,7 @@ job with a clear message instead of yielding nulls.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,10 @@ ORDERS = _schema(
     ("o_orderdate", TS), ("o_orderpriority", S),
 )
 
+CUSTOMER_TIER_SNAPSHOTS = _schema(("snapshot_date", DT), ("customer_id", S), ("tier_id", I))
+
 SCHEMAS = {
+    "customer_tier_snapshots": CUSTOMER_TIER_SNAPSHOTS,
     "raw_purchases": RAW_PURCHASES,
     "travel_export": TRAVEL_EXPORT,
     "dim_customer": DIM_CUSTOMER,
@@ -80,11 +84,15 @@ def conform(df: DataFrame, schema: T.StructType, columns=None, source: str = "in
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
-    """Read one Parquet table of ``data_dir`` with its declared schema."""
+    """Read one table of ``data_dir`` with its declared schema: ``<name>.parquet``, or ``<name>.csv`` where only that exists."""
     path = table_path(data_dir, name)
     try:
         df = spark.read.parquet(path)
     except Exception as exc:
+        try:
+            return read_csv_columns(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], columns)
+        except AnalysisException:
+            pass
         raise FileNotFoundError(f"cannot read table {name!r} at {path}: {exc}") from exc
     return conform(df, SCHEMAS[name], columns, source=name)
 

@@ -14,16 +14,18 @@ from farebox.functions.scalars import parse_day_first_strict, purchase_timestamp
 from farebox.sources.tables import TRAVEL_EXPORT
 
 STATE_COLUMNS = ("out_origin_state", "out_dest_state", "ret_origin_state", "ret_dest_state")
+# An empty value of these is a level or an id like any other.
+AS_STORED = ("customer_id", "gender", "tier_name", "out_origin_region", "out_dest_region")
 
 
 def parse_travel(export: DataFrame) -> DataFrame:
-    """Typed view of the export: empty text is null, numbers and times parsed.
+    """Typed view of the export: empty text is null but in ``AS_STORED``, numbers and times parsed.
 
     Adds ``purchase_day`` (date), ``signup_day`` (date), ``purchase_ts``
     (null when the time is missing) and ``purchase_ts_midnight`` (a missing
     time counts as midnight); ``amount`` and ``tickets`` become doubles.
     """
-    text = [f.name for f in TRAVEL_EXPORT.fields if f.name in export.columns]
+    text = [f.name for f in TRAVEL_EXPORT.fields if f.name in export.columns and f.name not in AS_STORED]
     df = export.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
     return df.withColumns(
         {

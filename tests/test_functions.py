@@ -90,5 +90,5 @@ def test_one_hot_drops_first_level_and_null_is_zero(spark):
     levels = dummy_levels(df, ["gender"])
     assert levels == {"gender": ["M", "Outro"]}
     wide, cols = one_hot_wide(df, levels)
-    got = {r["id"]: (r["gender_M"], r["gender_Outro"]) for r in wide.collect()}
+    got = {r["id"]: tuple(r[c] for c in cols) for r in wide.collect()}
     assert got == {1: (0, 0), 2: (1, 0), 3: (0, 1), 4: (0, 0)}
