@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     small-star). Components shrink to stars in about as many rounds as their diameter has binary digits.
     """
     checkpoint_root(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     before = None
     while True:
         both = links.union(links.select("b", "a"))

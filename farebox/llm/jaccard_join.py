@@ -30,9 +30,10 @@ RECALL = 0.999
 SKETCH = 64
 #: Sketches of 64 places err by 0.05; pairs this far below the threshold still get the exact check.
 SLACK = 0.2
-COMPARE_ALL = 1024
-MAX_BUCKET = 100_000
-MAX_DEPTH = 6
+#: Buckets up to this size are compared member by member; splitting near copies further would only repeat them.
+COMPARE_ALL = 4096
+MAX_BUCKET = 20_000
+MAX_DEPTH = 3
 BLOCK_SHINGLES = 1_000_000
 BLOCK_TEXTS = 4096
 _SEED = np.uint64(0x632BE59BD9B4E019)
@@ -175,8 +176,8 @@ def _split(sketches: np.ndarray, path: np.uint64, members: np.ndarray) -> tuple[
 
 def _bucket_links(sketches: np.ndarray, path: np.uint64, members: np.ndarray, depth: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if len(members) <= COMPARE_ALL or depth == MAX_DEPTH:
-        for at in range(0, len(members), 8 * COMPARE_ALL):
-            own = members[at : at + 8 * COMPARE_ALL]
+        for at in range(0, len(members), COMPARE_ALL):
+            own = members[at : at + COMPARE_ALL]
             yield from ((own[a], own[b]) for a, b in _alike(sketches[own]))
         return
     paths, member = _split(sketches, path, members)
