@@ -3,25 +3,61 @@
 Sequence features (previous and next purchase time, position, running sums of
 earlier amounts) are window functions over a customer's ordered rows. A plain
 ``Window.partitionBy(customer)`` puts every row of a customer into one task,
-and one agency account can hold a large share of all rows. So the sequence is
-cut into segments: the customer, any leading order columns, and a time bucket
-of ``segment_seconds``. Windows run per segment; a small per-segment summary
-(count, sums, first and last time) is ordered per customer to carry values
-across segment borders, and is joined back by segment. Each task then holds
-at most one segment, and the summary holds one row per segment.
-
-``segment_seconds=None`` runs one window per customer instead; it gives the
+and one agency account can hold a large share of all rows. So a sequence is
+cut into segments: first by customer and any leading order columns, then, where
+such a run has more than ``segment_rows`` rows, into equal slices of its time
+span, one per ``segment_rows`` rows. Windows run per segment; a small
+per-segment summary (count, sums, first and last time) is ordered per customer
+to carry values across segment borders, and is joined back by segment. Most
+customers are one segment, and a customer of n rows has about
+n / ``segment_rows`` of them for each value of the leading columns.
+
+``segment_rows=None`` runs one window per customer instead; it gives the
 same values and serves as the reference in tests.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import elapsed_days
+from farebox.operators.joins import checked_broadcast
+from farebox.session import checkpoint_root
 
 CENSORED_DURATION = 9999
+# Rows that one task sorts and scans without strain.
+SEGMENT_ROWS = 500_000
+
+
+def cut_segments(df: DataFrame, run: list[str], ts: str, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Add ``__slice``: the part of its run's time span that each row lies in.
+
+    Runs (rows with equal ``run`` columns, which must be non-null) of up to
+    ``segment_rows`` rows have the one slice 0. The longer ones are few, at
+    most one per ``segment_rows`` rows of the table; they are found by one
+    aggregate and written once, so that every later pass cuts alike.
+    """
+    checkpoint_root(df.sparkSession)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    long_runs = (
+        df.groupBy(*[F.col(c).alias(f"{c}_of_run") for c in run])
+        .agg(F.count(F.lit(1)).alias("__rows"), F.min(ts).alias("__start"), F.max(ts).alias("__end"))
+        .where(F.col("__rows") > segment_rows)
+        .withColumn("__span", F.timestamp_diff("SECOND", F.col("__start"), F.col("__end")) + 1)
+        .withColumn("__width", F.ceil(F.col("__span") / F.ceil(F.col("__rows") / segment_rows)))
+        .select(*[f"{c}_of_run" for c in run], F.timestamp_diff("SECOND", epoch, F.col("__start")).alias("__start"), "__width")
+        .checkpoint()
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"{c}_of_run") for c in run])
+    place = F.floor((F.timestamp_diff("SECOND", epoch, F.col(ts)) - F.col("__start")) / F.col("__width"))
+    return (
+        df.join(checked_broadcast(long_runs), same, "left")
+        .withColumn("__slice", F.coalesce(place, F.lit(0)))
+        .drop("__start", "__width", *[f"{c}_of_run" for c in run])
+    )
 
 
 def _sum_nullable(a: Column, b: Column) -> Column:
@@ -35,7 +71,7 @@ def sequence_features(
     row_id: str,
     lead_order: list[str] = (),
     amount: str | None = None,
-    segment_seconds: int | None = 3600,
+    segment_rows: int | None = SEGMENT_ROWS,
     prefix: str = "seq_",
 ) -> DataFrame:
     """Add previous/next time, position and earlier-amount sums in sequence order.
@@ -59,7 +95,7 @@ def sequence_features(
     tie = [F.col(ts), F.col(row_id)]
     amt = F.col(amount) if amount else F.lit(None).cast("double")
 
-    if segment_seconds is None:
+    if segment_rows is None:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in seg_order], *tie)
         before = w.rowsBetween(Window.unboundedPreceding, -1)
         out = df.withColumns(enc).withColumns(
@@ -75,10 +111,8 @@ def sequence_features(
         )
         return _finish(out, list(enc), amount, prefix)
 
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    enc["__bucket"] = F.floor(F.timestamp_diff("SECOND", epoch, F.col(ts)) / F.lit(segment_seconds))
-    seg = keys + seg_order + ["__bucket"]
-    rows = df.withColumns(enc)
+    seg = keys + seg_order + ["__slice"]
+    rows = cut_segments(df.withColumns(enc), keys + seg_order, ts, segment_rows)
 
     ws = Window.partitionBy(*seg).orderBy(*tie)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -102,7 +136,7 @@ def sequence_features(
         F.max(ts).alias("__last_ts"),
         F.max_by(amt.isNull(), F.struct(*tie)).alias("__last_null"),
     )
-    wk = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in seg_order], F.col("__bucket"))
+    wk = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in seg_order], F.col("__slice"))
     wk_before = wk.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *seg,
@@ -152,7 +186,7 @@ def spells(
     ts: str = "ts",
     row_id: str = "purchase_id",
     censor: int = CENSORED_DURATION,
-    segment_seconds: int | None = 3600,
+    segment_rows: int | None = SEGMENT_ROWS,
 ) -> DataFrame:
     """Days to the next row of the same ``keys`` group, with ``observed`` 1.
 
@@ -163,7 +197,7 @@ def spells(
     for k in keys:
         complete = complete & F.col(k).isNotNull()
     marked = df.withColumn("__complete", complete)
-    with_keys = sequence_features(marked.where("__complete"), keys, ts, row_id, segment_seconds=segment_seconds, prefix="__sp_")
+    with_keys = sequence_features(marked.where("__complete"), keys, ts, row_id, segment_rows=segment_rows, prefix="__sp_")
     without = marked.where(~F.col("__complete")).withColumn("__sp_next_ts", F.lit(None).cast("timestamp_ntz"))
     both = with_keys.drop("__sp_prev_ts", "__sp_position", "__sp_next_same_lead").unionByName(without)
     nxt = F.col("__sp_next_ts")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.scalars import calendar_features, elapsed_days
 from farebox.operators.encoding import cap_rare, frequency_encode, level_stats, mean_encode, top_levels
-from farebox.operators.sequence import CENSORED_DURATION, sequence_features, spells
+from farebox.operators.sequence import CENSORED_DURATION, SEGMENT_ROWS, sequence_features, spells
 from farebox.sources.tables import read_table
 from farebox.sources.travel import parse_travel, read_travel_view, sequence_rows
 
@@ -36,9 +36,9 @@ def export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "travel_export")
 
 
-def customer_sequence(rows: DataFrame, segment_seconds: int | None = 3600) -> DataFrame:
+def customer_sequence(rows: DataFrame, segment_rows: int | None = SEGMENT_ROWS) -> DataFrame:
     """Time-order features of each row: spell to the next purchase, gap, position, prior mean."""
-    seq = sequence_features(rows, [CUSTOMER], "ts", "purchase_id", amount="amount", segment_seconds=segment_seconds)
+    seq = sequence_features(rows, [CUSTOMER], "ts", "purchase_id", amount="amount", segment_rows=segment_rows)
     nxt = F.col("seq_next_ts")
     return seq.withColumns(
         {
@@ -51,7 +51,7 @@ def customer_sequence(rows: DataFrame, segment_seconds: int | None = 3600) -> Da
     ).drop(*[c for c in seq.columns if c.startswith("seq_")])
 
 
-def route_order(rows: DataFrame, segment_seconds: int | None = 3600) -> DataFrame:
+def route_order(rows: DataFrame, segment_rows: int | None = SEGMENT_ROWS) -> DataFrame:
     """Route-order gap, position and historical mean, plus the route spell of each row.
 
     In route order a customer's rows of one directed route are contiguous and
@@ -61,7 +61,7 @@ def route_order(rows: DataFrame, segment_seconds: int | None = 3600) -> DataFram
     never followed and stay censored.
     """
     seq = sequence_features(
-        rows, [CUSTOMER], "ts", "purchase_id", lead_order=ROUTE, amount="amount", segment_seconds=segment_seconds
+        rows, [CUSTOMER], "ts", "purchase_id", lead_order=ROUTE, amount="amount", segment_rows=segment_rows
     )
     pos = F.col("seq_position")
     follows = F.col("seq_next_same_lead") & F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.operators.sequence import spells
+from farebox.operators.sequence import cut_segments, spells
 from farebox.plans.features import customer_sequence, route_order
 from farebox.sources.travel import sequence_rows
 from tests.helpers import by_key, close, export_rows
@@ -41,9 +41,9 @@ def rows(spark):
     return sequence_rows(export_rows(spark, data), missing_time="midnight")
 
 
-@pytest.mark.parametrize("segment", [None, 3600, 86400 * 30])
+@pytest.mark.parametrize("segment", [None, 1, 1000])
 def test_time_order(rows, segment):
-    got = by_key(customer_sequence(rows, segment_seconds=segment), "purchase_id")
+    got = by_key(customer_sequence(rows, segment_rows=segment), "purchase_id")
     for pid, exp in EXPECTED.items():
         g = got[pid]
         assert g["duration"] == exp[0]
@@ -53,10 +53,10 @@ def test_time_order(rows, segment):
         assert close(g["prior_mean_amount"], exp[3])
 
 
-@pytest.mark.parametrize("segment", [None, 3600, 86400 * 30])
+@pytest.mark.parametrize("segment", [None, 1, 1000])
 def test_route_order(rows, segment):
-    got = by_key(route_order(rows, segment_seconds=segment), "purchase_id")
-    sp = by_key(spells(rows, ["email", "out_origin_city", "out_dest_city"], segment_seconds=segment), "purchase_id")
+    got = by_key(route_order(rows, segment_rows=segment), "purchase_id")
+    sp = by_key(spells(rows, ["email", "out_origin_city", "out_dest_city"], segment_rows=segment), "purchase_id")
     for pid, exp in EXPECTED.items():
         assert sp[pid]["duration"] == exp[4], pid
         assert got[pid]["duration"] == exp[4], pid
@@ -94,10 +94,18 @@ def test_segmented_pass_equals_one_window_per_customer_for_a_hot_customer(hot_ro
     build = customer_sequence if order == "time" else route_order
     cols = ["duration", "observed", "days_since_prev", "prior_purchases"]
     cols += ["prior_mean_amount"] if order == "time" else ["prior_sum_ratio"]
-    whole = by_key(build(hot_rows, segment_seconds=None), "purchase_id")
-    for segment in (3600, 86400):
-        split = by_key(build(hot_rows, segment_seconds=segment), "purchase_id")
+    whole = by_key(build(hot_rows, segment_rows=None), "purchase_id")
+    for segment in (7, 60):
+        split = by_key(build(hot_rows, segment_rows=segment), "purchase_id")
         assert split.keys() == whole.keys()
         for pid, w in whole.items():
             for c in cols:
                 assert close(split[pid][c], w[c]), (segment, pid, c)
+
+
+@pytest.mark.parametrize("run", [["email"], ["email", "out_dest_city"]])
+def test_a_hot_customer_is_cut_into_few_segments_of_bounded_size(hot_rows, run):
+    sizes = cut_segments(hot_rows, run, "ts", segment_rows=40).where("email = 'hot'").groupBy(*run, "__slice").count().toPandas()["count"]
+    assert sizes.sum() == 360
+    assert sizes.max() <= 80  # purchases are not spread quite evenly over time
+    assert 9 <= len(sizes) <= 12
