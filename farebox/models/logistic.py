@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.models.reduction import sum_vectors
 from farebox.session import checkpoint_root
 
 
@@ -71,6 +72,7 @@ def fit_logistic(
         staged.unpersist()
     else:
         data = projected.persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = data.rdd.getNumPartitions()
     p = len(features) + 1
     names = [f"x{i}" for i in range(len(features))]
 
@@ -92,8 +94,7 @@ def fit_logistic(
                 h += (x * (s * (1 - s))[:, None]).T @ x
             yield pd.DataFrame({"v": [np.concatenate([[loss], g, h.ravel()]).tolist()]})
 
-        out = data.mapInPandas(part, "v array<double>").collect()
-        tot = np.sum([np.array(r["v"]) for r in out], axis=0)
+        tot = sum_vectors(data.mapInPandas(part, "v array<double>"), partitions)
         loss, g, h = tot[0], tot[1 : 1 + p], tot[1 + p :].reshape(p, p)
         return c * loss + 0.5 * float(w @ w), c * g + w, c * h + np.eye(p)
 

@@ -91,7 +91,7 @@ def test_separated_data_does_not_converge(spark):
         fit_cox(df, ["x"], max_iter=30)
 
 
-def test_collected_and_shuffled_duration_sums_agree(spark):
+def test_duration_sums_merged_over_several_levels_agree(spark):
     from farebox.models.cox import _Problem
 
     rng = np.random.default_rng(3)
@@ -105,12 +105,12 @@ def test_collected_and_shuffled_duration_sums_agree(spark):
     prob = _Problem(df, ["a", "b"], "duration", "observed")
     try:
         beta = np.array([0.3, -0.2])
-        direct, s1 = prob.duration_sums(beta, collect_partials=True)
-        shuffled, s2 = prob.duration_sums(beta, collect_partials=False)
+        direct, s1 = prob.duration_sums(beta, fan_in=64)
+        merged, s2 = prob.duration_sums(beta, fan_in=2)
         assert s1 == s2
-        assert list(direct.columns) == list(shuffled.columns)
-        assert direct["t"].tolist() == shuffled["t"].tolist()
-        np.testing.assert_allclose(direct.drop(columns="t").to_numpy(), shuffled.drop(columns="t").to_numpy(), rtol=1e-12)
+        assert list(direct.columns) == list(merged.columns)
+        assert direct["t"].tolist() == merged["t"].tolist()
+        np.testing.assert_allclose(direct.drop(columns="t").to_numpy(), merged.drop(columns="t").to_numpy(), rtol=1e-12)
         assert int(direct["d"].sum()) == sum(r[3] for r in rows)
     finally:
         prob.release()
@@ -147,7 +147,7 @@ def test_merged_moments_equal_spark_aggregates(spark):
     rng = np.random.default_rng(5)
     rows = [(float(rng.normal(1e6, 3.0)), float(rng.integers(0, 5)), 0.1, int(i)) for i in range(3001)]
     df = spark.createDataFrame(rows, "a double, b double, c double, t long").repartition(7)
-    n, mean, m2, lo, hi = _moments(df, ["a", "b", "c"])
+    n, mean, m2, lo, hi = _moments(df, ["a", "b", "c"], 7)
     want = df.agg(
         *[F.avg(c) for c in "abc"], *[F.stddev_samp(c) for c in "abc"], *[F.min(c) for c in "abc"], *[F.max(c) for c in "abc"]
     ).first()
@@ -155,3 +155,36 @@ def test_merged_moments_equal_spark_aggregates(spark):
     np.testing.assert_allclose(mean, list(want[0:3]), rtol=1e-12)
     np.testing.assert_allclose(np.sqrt(m2 / (n - 1)), list(want[3:6]), rtol=1e-9, atol=1e-12)
     assert list(lo) == list(want[6:9]) and list(hi) == list(want[9:12])
+
+
+@pytest.mark.parametrize("ratio", [1.0, 1.001, 7.0, 1e7])
+def test_efron_sums_equal_a_loop_over_the_tied_events(ratio):
+    from farebox.models.cox import efron_sums
+
+    d = np.array([1, 2, 32, 33, 50, 1000, 200_000])
+    d0 = d * 0.37
+    got = np.array(efron_sums(d0 * ratio, d0, d))
+    for k, n in enumerate(d.tolist()):
+        f = np.arange(n) / n
+        phi = d0[k] * ratio - f * d0[k]
+        want = [math.fsum(v) for v in (np.log(phi), 1 / phi, f / phi, 1 / phi**2, f / phi**2, f**2 / phi**2)]
+        np.testing.assert_allclose(got[:, k], want, rtol=1e-9, atol=1e-12)
+
+
+def test_efron_sums_of_billions_of_tied_events():
+    from farebox.models.cox import efron_sums
+
+    n = 3_000_000_000  # all at risk have the event, so phi runs from n down to 1
+    got = efron_sums([n], [n], [n])
+    harmonic = math.log(n) + 0.5772156649015329 + 1 / (2 * n)
+    squares = math.pi**2 / 6 - 1 / n
+    want = [math.lgamma(n + 1), harmonic, harmonic - 1, squares, squares - harmonic / n, squares - 2 * harmonic / n + 1 / n]
+    np.testing.assert_allclose(np.ravel(got), want, rtol=1e-6)
+    np.testing.assert_allclose(got[0], want[0], rtol=1e-12)
+
+
+def test_vectors_are_summed_over_several_levels(spark):
+    from farebox.models.reduction import sum_vectors
+
+    parts = spark.range(40).repartition(9).selectExpr("array(double(id), 1d) as v")
+    assert sum_vectors(parts, 9, fan_in=2).tolist() == [780.0, 40.0]
