@@ -2,7 +2,8 @@
 
 Each text gets a few shares (symbols, capitals, repeated lines). Mergeable quantile sketches of these shares,
 one per language and source, give the usual range of each group, and a text far above the range of its group
-is rejected. Groups with few texts take the range of their language, or of all texts: the sketches of the
+is rejected. The range of a group is never wider than that of its language, so that a source full of junk does not
+set its own limit. Groups with few texts take the range of their language, or of all texts: the sketches of the
 groups are merged for that, so the texts are read once for all levels.
 """
 
@@ -81,11 +82,28 @@ def rule_metrics(text: str | Column = "text") -> Column:
     return F.coalesce(text_udf(_metrics, METRICS)(text), F.from_json(F.lit("{}"), METRICS))
 
 
+def _usual_range(levels: list[str], metric: str) -> tuple[Column, Column, Column]:
+    """Lower quartile of ``metric``, the distance from it to the median, and from there to the upper quartile.
+
+    ``levels`` go from all texts down to the group. No level has larger distances than the one above it: where
+    much of a group is junk, the junk would widen the group's own range until it fits in.
+    """
+    usual = None
+    for level in levels:
+        low, middle, high = (F.col(f"{level}.{metric}")[k] for k in range(3))
+        own = (low, middle - low, high - middle)
+        if usual is not None:
+            bounded = (own[0], F.least(own[1], usual[1]), F.least(own[2], usual[2]))
+            own = tuple(F.when(F.col(f"{level}.n") >= MIN_GROUP, x).otherwise(above) for x, above in zip(bounded, usual, strict=True))
+        usual = own
+    return usual
+
+
 def adaptive_limits(metrics: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source``: the highest usual value of each share in ``ADAPTIVE``.
 
-    The limit lies ``SPREADS`` times the distance from the median to the upper quartile above the median.
-    A null language or source is a group of its own.
+    The limit lies ``SPREADS`` times the distance from the median to the upper quartile above the median, both as
+    ``_usual_range`` gives them. A null language or source is a group of its own.
     """
     checkpoint_root(metrics.sparkSession)
     sketches = (
@@ -94,18 +112,19 @@ def adaptive_limits(metrics: DataFrame) -> DataFrame:
         .checkpoint()
     )
     merged = lambda: (F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in ADAPTIVE))
-    by_lang = sketches.groupBy("lang").agg(*merged()).select(F.col("lang").alias("of_lang"), F.struct("n", *ADAPTIVE).alias("by_lang"))
-    overall = sketches.groupBy().agg(*merged()).select(F.struct("n", *ADAPTIVE).alias("overall"))
-    own = F.struct("n", *ADAPTIVE)
-    chosen = (
-        sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("overall", overall.scalar())
-        .select("lang", "source", F.when(F.col("n") >= MIN_GROUP, own).when(F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("overall")).alias("s"))
-    )
-    at = lambda m, rank: F.kll_sketch_get_quantile_double(F.col(f"s.{m}"), F.lit(rank))
-    return chosen.select(
-        "lang", "source",
-        *((at(m, 0.5) + F.greatest(SPREADS * (at(m, 0.75) - at(m, 0.5)), F.lit(least))).alias(f"{m}_limit") for m, least in ADAPTIVE.items()),
+    ranks = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    quartiles = F.struct("n", *(F.kll_sketch_get_quantile_double(F.col(m), ranks).alias(m) for m in ADAPTIVE))
+    by_lang = sketches.groupBy("lang").agg(*merged()).select(F.col("lang").alias("of_lang"), quartiles.alias("by_lang"))
+    overall = sketches.groupBy().agg(*merged()).select(quartiles.alias("overall"))
+    groups = (
+        sketches.select("lang", "source", quartiles.alias("own"))
+        .join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("overall", overall.scalar())
     )
+    limits = []
+    for m, least in ADAPTIVE.items():
+        low, to_median, to_upper = _usual_range(["overall", "by_lang", "own"], m)
+        limits.append((low + to_median + F.greatest(SPREADS * to_upper, F.lit(least))).alias(f"{m}_limit"))
+    return groups.select("lang", "source", *limits)
 
 
 def apply_quality_rules(documents: DataFrame) -> DataFrame:

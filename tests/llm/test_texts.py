@@ -49,6 +49,15 @@ def test_limits_follow_the_source(spark):
     assert kept[901] and not kept[900] and kept[0] and kept[1]
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    # Made-up junk: half of one source, while the rest of the language is prose.
+    junk = CLEAN.replace(" ", " $$$ ")
+    rows = [(k, junk if k % 2 else CLEAN, "en", "spam") for k in range(600)] + [(k, CLEAN, "en", "prose") for k in range(600, 1800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(table).select("row.doc_id", "kept").collect()}
+    assert all(kept[k] != (k < 600 and k % 2 == 1) for k in kept)
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert quality_rules.apply_quality_rules(none).count() == 0
