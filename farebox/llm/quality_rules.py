@@ -3,8 +3,9 @@
 Each text gets a few shares (symbols, capitals, repeated lines). Mergeable quantile sketches of these shares,
 one per language and source, give the usual range of each group, and a text far above the range of its group
 is rejected. The range of a group is never wider than that of its language, so that a source full of junk does not
-set its own limit. Groups with few texts take the range of their language, or of all texts: the sketches of the
-groups are merged for that, so the texts are read once for all levels.
+set its own limit. The fewer texts a group has, the more its range leans towards that of its language, and a
+language's towards that of all texts: the sketches of the groups are merged for that, so the texts are read once for
+all levels.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ REPEAT_WINDOW = 8
 #: It keeps groups in which nearly all texts have a share of zero from rejecting a text for one symbol.
 ADAPTIVE = {"symbol_share": 0.05, "capital_share": 0.25, "dup_line_share": 0.5}
 SPREADS = 6.0
-MIN_GROUP = 200
+#: With this many texts, a group's own range counts as much as the range of the level above.
+EVEN_ROWS = 20
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -86,7 +88,8 @@ def _usual_range(levels: list[str], metric: str) -> tuple[Column, Column, Column
     """Lower quartile of ``metric``, the distance from it to the median, and from there to the upper quartile.
 
     ``levels`` go from all texts down to the group. No level has larger distances than the one above it: where
-    much of a group is junk, the junk would widen the group's own range until it fits in.
+    much of a group is junk, the junk would widen the group's own range until it fits in. The weight of a level
+    against the one above grows smoothly with its texts, so that one text more or less does not turn verdicts over.
     """
     usual = None
     for level in levels:
@@ -94,7 +97,8 @@ def _usual_range(levels: list[str], metric: str) -> tuple[Column, Column, Column
         own = (low, middle - low, high - middle)
         if usual is not None:
             bounded = (own[0], F.least(own[1], usual[1]), F.least(own[2], usual[2]))
-            own = tuple(F.when(F.col(f"{level}.n") >= MIN_GROUP, x).otherwise(above) for x, above in zip(bounded, usual, strict=True))
+            weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + EVEN_ROWS)
+            own = tuple(above + weight * (x - above) for x, above in zip(bounded, usual, strict=True))
         usual = own
     return usual
 

@@ -58,6 +58,16 @@ def test_junk_does_not_set_its_own_limit(spark):
     assert all(kept[k] != (k < 600 and k % 2 == 1) for k in kept)
 
 
+def test_small_sources_keep_their_style(spark):
+    # Made-up sources of different sizes in which every text has 8 percent symbols, in a language of plain prose.
+    sizes = {"tables50": 50, "tables199": 199, "tables200": 200, "prose": 2000}
+    rows = [("en", source, 0.0 if source == "prose" else 0.08, 0.0, 0.0) for source, n in sizes.items() for _ in range(n)]
+    table = spark.createDataFrame(rows, "lang string, source string, symbol_share double, capital_share double, dup_line_share double")
+    limit = {r.source: r.symbol_share_limit for r in quality_rules.adaptive_limits(table).collect()}
+    assert min(limit["tables50"], limit["tables199"], limit["tables200"]) > 0.08 > limit["prose"]
+    assert abs(limit["tables199"] - limit["tables200"]) < 0.001
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert quality_rules.apply_quality_rules(none).count() == 0
