@@ -155,16 +155,36 @@ def _roots(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray
     return root
 
 
+def _like(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sketches agree in enough of the places that either fills."""
+    same = ((a == b) & (a > 0)).sum(-1, dtype=np.int16)
+    filled = ((a | b) > 0).sum(-1, dtype=np.int16)
+    return same >= (SIMILARITY - SLACK) * filled
+
+
 def _alike(sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs whose sketches agree in enough of the places that either fills."""
+    """Pairs whose sketches are alike."""
     for at in range(0, len(sketches), 32):
-        part, rest = sketches[at : at + 32, None], sketches[None, at:]
-        same = ((part == rest) & (part > 0)).sum(2, dtype=np.int16)
-        filled = ((part | rest) > 0).sum(2, dtype=np.int16)
-        a, b = np.nonzero(same >= (SIMILARITY - SLACK) * filled)
+        a, b = np.nonzero(_like(sketches[at : at + 32, None], sketches[None, at:]))
         yield a + at, b + at
 
 
+def _connecting_links(sketches: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect all members whose sketches are alike, directly or over others.
+
+    A member is compared with those that no link has reached yet, so a family of near copies is soon done.
+    """
+    while len(members):
+        reached, members = members[:1], members[1:]
+        while len(reached) and len(members):
+            part, reached = reached[:32], reached[32:]
+            a, b = np.nonzero(_like(sketches[part, None], sketches[None, members]))
+            yield part[a], members[b]
+            near = np.zeros(len(members), bool)
+            near[b] = True
+            reached, members = np.concatenate([reached, members[near]]), members[~near]
+
+
 def _split(sketches: np.ndarray, path: np.uint64, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets one level down, and the member in each: every member picks about four places of its sketch."""
     values = sketches[members]
@@ -175,10 +195,11 @@ def _split(sketches: np.ndarray, path: np.uint64, members: np.ndarray) -> tuple[
 
 
 def _bucket_links(sketches: np.ndarray, path: np.uint64, members: np.ndarray, depth: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    if len(members) <= COMPARE_ALL or depth == MAX_DEPTH:
-        for at in range(0, len(members), COMPARE_ALL):
-            own = members[at : at + COMPARE_ALL]
-            yield from ((own[a], own[b]) for a, b in _alike(sketches[own]))
+    if len(members) <= COMPARE_ALL:
+        yield from ((members[a], members[b]) for a, b in _alike(sketches[members]))
+        return
+    if depth == MAX_DEPTH:
+        yield from _connecting_links(sketches, members)
         return
     paths, member = _split(sketches, path, members)
     if not len(paths):
@@ -213,15 +234,42 @@ def _split_udf():
     return F.arrow_udf(split, "array<bigint>")
 
 
+def _like_udf():
+    """Column that tells whether two sketches are alike."""
+
+    def like(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SKETCH) for x in (a, b))
+        return pa.array(_like(a, b))
+
+    return F.arrow_udf(like, "boolean")
+
+
+def _compare_in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` inside buckets too large for one task, and smaller buckets that hold all pairs still to compare.
+
+    Members like the first one of their bucket are linked to it and need no comparison with each other. Each of the
+    other members meets the whole bucket, block by block.
+    """
+    first = rows.groupBy("path").agg(F.min(F.struct("class", "sketch")).alias("first"))
+    rows = join_group_table(rows, first, ["path"]).withColumn("near", _like_udf()("sketch", "first.sketch")).checkpoint()
+    links = rows.where("near").select(F.col("class").alias("a"), F.col("first.class").alias("b"))
+    blocks = rows.groupBy("path").agg(F.ceil(F.count("*") / block_rows).alias("n_all"), F.ceil(F.count_if(~F.col("near")) / block_rows).alias("n_other"))
+    rows = join_group_table(rows, blocks.where("n_other > 0"), ["path"]).where("n_other > 0")
+    of_all, of_other = F.pmod(F.xxhash64("class"), "n_all"), F.pmod(F.xxhash64("class", F.lit(1)), "n_other")
+    meets_others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_other") - 1), lambda k: F.xxhash64("path", of_all, k))
+    meets_all = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_all") - 1), lambda k: F.xxhash64("path", k, of_other))
+    paths = F.when(F.col("near"), meets_others).otherwise(F.array_union(meets_others, meets_all))
+    return links, rows.select("class", "sketch", F.explode(paths).alias("path"))
+
+
 def candidate_links(sets: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Links ``a, b`` between classes that are probably alike, from ``class``, ``sketch`` and ``paths``.
 
     A bucket of more than ``max_bucket`` rows is split over the cluster, up to ``MAX_DEPTH`` times. What is then
-    still larger holds little but near copies; it is dealt into parts at random, each run anew, so that the parts of
-    several runs together connect it.
+    still larger holds little but near copies; it is compared as a whole, in blocks over many tasks.
     """
     rows = sets.select("class", "sketch", F.explode("paths").alias("path"))
-    done = []
+    done, links = [], None
     for depth in range(MAX_DEPTH + 1):
         large = rows.groupBy("path").count().where(F.col("count") > max_bucket).withColumnRenamed("count", "members").checkpoint()
         if large.isEmpty():
@@ -230,13 +278,14 @@ def candidate_links(sets: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
         done.append(rows.where("members is null").drop("members"))
         rows = rows.where("members is not null")
         if depth == MAX_DEPTH:
-            part = F.pmod(F.xxhash64("path", "class"), F.ceil(F.col("members") / max_bucket))
-            rows = rows.select("class", "sketch", F.xxhash64("path", part).alias("path"))
+            # Two blocks share a bucket, and a third of the room is left for uneven blocks.
+            links, rows = _compare_in_blocks(rows.drop("members"), min(max_bucket, COMPARE_ALL) // 3)
         else:
             rows = rows.select("class", "sketch", F.explode(_split_udf()("path", "sketch")).alias("path")).checkpoint()
     for more in done:
         rows = rows.unionByName(more)
-    return rows.repartition("path").sortWithinPartitions("path").mapInArrow(_candidate_links, "a bigint, b bigint")
+    found = rows.repartition("path").sortWithinPartitions("path").mapInArrow(_candidate_links, "a bigint, b bigint")
+    return found if links is None else found.unionByName(links)
 
 
 def _compare_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,28 @@ def test_all_links_are_found(spark, limits):
         assert bool(linked) or got[k].class_id == k
 
 
+def sketches_of_pairs(n):
+    """``n`` sketches in which each is like the one ``n / 2`` further on and like no other."""
+    half = np.random.default_rng(6).integers(1, 256, (n // 2, jaccard_join.SKETCH), np.uint8)
+    return np.concatenate([half, half])
+
+
+def test_last_bucket_of_a_task_is_compared_as_a_whole(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARE_ALL", 8)
+    links = jaccard_join._bucket_links(sketches_of_pairs(40), np.uint64(1), np.arange(40), jaccard_join.MAX_DEPTH)
+    assert jaccard_join._roots(40, links).tolist() == [*range(20)] * 2
+
+
+@pytest.mark.parametrize("copies_of_first", [0, 50])
+def test_last_bucket_of_the_cluster_is_compared_as_a_whole(spark, monkeypatch, copies_of_first):
+    monkeypatch.setattr(jaccard_join, "MAX_DEPTH", 0)
+    sketches = sketches_of_pairs(40)
+    sketches = [x.tobytes() for x in [*sketches, *[sketches[0]] * copies_of_first]]
+    sets = spark.createDataFrame([(k, x, [5]) for k, x in enumerate(sketches)], "class long, sketch binary, paths array<long>")
+    got = {r.node: r.root for r in connected_components(jaccard_join.candidate_links(sets, max_bucket=12)).collect()}
+    assert got == {**{k: k - 20 for k in range(20, 40)}, **{40 + k: 0 for k in range(copies_of_first)}}
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(5, "a b c d e f", "x"), (5, "a b c d e f", "x"), (3, "a b c d e f", "y"), (3, "other words here", "z"), (None, "lone text of no id", "n"), (None, "lone text of no id", "n"), (7, "", "e"), (8, None, "e")]
     table = spark.createDataFrame(rows, "doc_id long, text string, group_key string")
