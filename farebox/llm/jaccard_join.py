@@ -356,7 +356,7 @@ def jaccard_classes(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES,
     blocks = groups.groupBy("root").agg(F.ceil(F.greatest(F.sum("size") / block_shingles, F.count("*") / BLOCK_TEXTS)).alias("n_blocks"))
     members = groups.join(blocks, "root").select(F.col("node").alias("class"), "root", "copies", F.pmod("node", "n_blocks").alias("block"), "n_blocks")
 
-    texts = join_group_table(documents.select(class_key().alias("class"), "text"), members, ["class"], salts=1).where("root is not null")
+    texts = join_group_table(documents.select(class_key().alias("class"), "text"), members, ["class"]).where("root is not null")
     texts = texts.groupBy("class", "root", "copies", "block", "n_blocks").agg(F.any_value("text").alias("text"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     pairs = texts.withColumn("other", other).withColumn("pair", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")))

@@ -73,6 +73,33 @@ def test_last_bucket_of_the_cluster_is_compared_as_a_whole(spark, monkeypatch, c
     assert got == {**{k: k - 20 for k in range(20, 40)}, **{40 + k: 0 for k in range(copies_of_first)}}
 
 
+def test_copies_of_one_text_spread_over_tasks(spark, monkeypatch):
+    from farebox.llm import grouptables
+
+    largest = []
+
+    def watched(rows, *args, **more):
+        joined = join_group_table(rows, *args, **more)
+        if "text" in rows.columns:
+            largest.append(joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return joined
+
+    monkeypatch.setattr(grouptables, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(jaccard_join, "join_group_table", watched)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    words = [f"w{k}" for k in range(100)]
+    table = spark.createDataFrame([(k, " ".join(words[k == 0 :])) for k in range(400)], "doc_id long, text string")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert jaccard_join.jaccard_classes(table).where("n_links = 399").count() == 400
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert largest and max(largest) < 200
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(5, "a b c d e f", "x"), (5, "a b c d e f", "x"), (3, "a b c d e f", "y"), (3, "other words here", "z"), (None, "lone text of no id", "n"), (None, "lone text of no id", "n"), (7, "", "e"), (8, None, "e")]
     table = spark.createDataFrame(rows, "doc_id long, text string, group_key string")
