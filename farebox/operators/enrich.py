@@ -32,7 +32,7 @@ CARRIER_FIRST_WORDS = (
     "Caravana", "Estrada", "Jornada", "Roteiro", "Bússola", "Falcão", "Ponteio", "Carruagem", "Bagagem", "Passagem",
 )
 CARRIER_SECOND_WORDS = (
-    "do Vale", "da Serra", "do Cerrado", "da Colina", "do Litoral", "da Lagoa", "do Planalto", "da Mata", "do Sertão", "da Várzea",
+    "Serrana", "Litorânea", "Campestre", "Ribeirinha", "Praiana", "Sertaneja", "Nortista", "Sulina", "Planaltina", "Central",
 )
 # Street-name parts for stand-in terminal names.
 STREET_KINDS = ("Rua", "Avenida", "Travessa", "Alameda", "Praça", "Rodovia")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.scalars import safe_ratio
 from farebox.models.logistic import LogisticModel, fit_logistic
 from farebox.operators import affinity
 from farebox.operators.joins import checked_broadcast
@@ -230,4 +231,4 @@ def event_demand_lift(spark: SparkSession, data_dir: str, days: int = 30) -> Dat
         "event_name", "event_date", "event_city", "event_state", F.when(whole, F.coalesce("in_window", F.lit(0))).cast("bigint").alias("purchases_30d"),
         (F.coalesce("all_days", F.lit(0)) * float(days) / span).alias("usual_30d"),
     )
-    return rows.select("event_name", "event_date", "event_city", "event_state", "purchases_30d", "usual_30d", (F.col("purchases_30d") / F.nullif(F.col("usual_30d"), F.lit(0.0))).alias("lift"))
+    return rows.select("event_name", "event_date", "event_city", "event_state", "purchases_30d", "usual_30d", safe_ratio("purchases_30d", "usual_30d").alias("lift"))

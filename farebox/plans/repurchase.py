@@ -87,6 +87,10 @@ def customer_mean_score(spark: SparkSession, data_dir: str, horizon: int = HORIZ
     return scored.groupBy("email").agg(F.avg("prob_30d").alias("prob_30d"))
 
 
+def write_customer_mean_score(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    write_csv(customer_mean_score(spark, data_dir), out_path, order_by=["email"])
+
+
 def top_repurchase_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best purchase rows; a customer may appear more than once."""
     scored = horizon_probability(spark, data_dir)
@@ -186,6 +190,10 @@ def best_route(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> Da
     return best_rows(frame.withColumn("p", model.probability(horizon)))
 
 
+def write_best_route(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    write_csv(best_route(spark, data_dir), out_path, order_by=[F.desc("prob_30d"), "email"])
+
+
 def route_repurchase_scores(
     data: DataFrame, horizon: int = HORIZON, fraction: float = 1.0, minimum: int = 500, seed: int = 42
 ) -> DataFrame:

@@ -9,16 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+FILE_ROWS = 500_000
+
 
 def write_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Write a result as header CSV; ``order_by`` fixes the row order within the output.
 
     The range-partitioned sort keeps the write parallel: part files follow
     the order, so reading them in name order gives the ordered result. Quotes
-    in texts are doubled, as ``read_csv_columns`` and spreadsheets expect.
+    in texts are doubled, as ``read_csv_columns`` and spreadsheets expect, and
+    spaces around a text stay. A file with line breaks in its texts can only be
+    read as a whole, so files end after ``FILE_ROWS`` rows.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": FILE_ROWS}
+    out.write.mode("overwrite").options(**options).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -98,6 +98,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: T.StructType, columns=None) -> DataFrame:
-    """Read a header CSV as text and bind columns by name, not by position."""
-    df = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    """Read a header CSV as text and bind columns by name, not by position; quoted texts may hold line breaks."""
+    df = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
     return conform(df, schema, columns, source=path)
