@@ -17,5 +17,5 @@ TEXTS = ["a@x", "a@x ", " a", "\t", "a,b", 'q"uo"te', '"', "line\nbreak", "end\n
 def test_texts_survive(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="farebox-csv-"), "texts")
     write_csv(spark.createDataFrame(list(enumerate([*TEXTS, ""])), "k int, t string").repartition(3), folder)
-    back = read_csv_columns(spark, folder, T.StructType().add("k", "int").add("t", "string"))
+    back = read_csv_columns(spark, folder, T.StructType().add("k", "integer").add("t", "string"))
     assert {r.k: r.t for r in back.collect()} == dict(enumerate([*TEXTS, None]))
