@@ -9,7 +9,7 @@ survival spells are per (customer, directed route) in time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import calendar_features, elapsed_days
@@ -36,9 +36,14 @@ def export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "travel_export")
 
 
-def customer_sequence(rows: DataFrame, segment_rows: int | None = SEGMENT_ROWS) -> DataFrame:
-    """Time-order features of each row: spell to the next purchase, gap, position, prior mean."""
-    seq = sequence_features(rows, [CUSTOMER], "ts", "purchase_id", amount="amount", segment_rows=segment_rows)
+def customer_sequence(rows: DataFrame, segment_rows: int | None = SEGMENT_ROWS, tie: str = "purchase_id") -> DataFrame:
+    """Time-order features of each row: spell to the next purchase, gap, position, prior mean.
+
+    ``tie`` orders purchases at the same time: a column, or ``amount_and_tickets`` for these two with nulls last.
+    """
+    if tie == "amount_and_tickets":
+        rows = rows.withColumn(tie, F.struct(F.isnull("amount"), "amount", F.isnull("tickets"), "tickets", "purchase_id"))
+    seq = sequence_features(rows, [CUSTOMER], "ts", tie, amount="amount", segment_rows=segment_rows)
     nxt = F.col("seq_next_ts")
     return seq.withColumns(
         {
@@ -63,22 +68,30 @@ def route_order(rows: DataFrame, segment_rows: int | None = SEGMENT_ROWS) -> Dat
     seq = sequence_features(
         rows, [CUSTOMER], "ts", "purchase_id", lead_order=ROUTE, amount="amount", segment_rows=segment_rows
     )
-    pos = F.col("seq_position")
     follows = F.col("seq_next_same_lead") & F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull()
     nxt = F.when(follows, F.col("seq_next_ts"))
     return seq.withColumns(
         {
-            "days_since_prev": elapsed_days("seq_prev_ts", "ts"),
-            "prior_purchases": pos,
-            "prior_sum_ratio": F.when(
-                (pos > 0) & ~F.col("seq_prev_amount_null"), F.coalesce(F.col("seq_prior_sum"), F.lit(0.0)) / pos
-            ),
+            **_history(),
             "duration": F.when(nxt.isNull(), F.lit(CENSORED_DURATION).cast("bigint")).otherwise(elapsed_days("ts", nxt)),
             "observed": nxt.isNotNull().cast("int"),
         }
     ).drop(*[c for c in seq.columns if c.startswith("seq_")])
 
 
+def _history() -> dict[str, Column]:
+    """Gap, position and historical mean of the route model, in the order of the sequence features."""
+    pos = F.col("seq_position")
+    ratio = F.when((pos > 0) & ~F.col("seq_prev_amount_null"), F.coalesce(F.col("seq_prior_sum"), F.lit(0.0)) / pos)
+    return {"days_since_prev": elapsed_days("seq_prev_ts", "ts"), "prior_purchases": pos, "prior_sum_ratio": ratio}
+
+
+def route_spells_in_time_order(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`route_order`, but with each customer's history in time order, as known at the purchase."""
+    seq = sequence_features(route_order(rows).drop(*_history()), [CUSTOMER], "ts", "purchase_id", amount="amount")
+    return seq.withColumns(_history()).drop(*[c for c in seq.columns if c.startswith("seq_")])
+
+
 def with_calendar(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumns(calendar_features(ts))
 
@@ -181,10 +194,10 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
     )
 
 
-def customer_model_rows(data: DataFrame) -> DataFrame:
+def customer_model_rows(data: DataFrame, tie: str = "purchase_id") -> DataFrame:
     """All customer-model rows with their covariates, before dropping incomplete ones."""
     rows = sequence_rows(data)
-    return with_calendar(customer_sequence(rows))
+    return with_calendar(customer_sequence(rows, tie=tie))
 
 
 def customer_model_frame_from(data: DataFrame) -> DataFrame:
@@ -203,11 +216,12 @@ def route_levels(data: DataFrame, top_n: int = 10) -> dict[str, tuple[list[str],
     return {c: top_levels(rows, c, top_n) for c in ("gender", "tier_name")}
 
 
-def route_model_rows(data: DataFrame, top_n: int = 10, levels: dict | None = None) -> DataFrame:
+def route_model_rows(data: DataFrame, top_n: int = 10, levels: dict | None = None, order=route_order) -> DataFrame:
     """All route-model rows with covariates and capped levels, before dropping incomplete ones.
 
     City frequency and mean amount come from one aggregate per city column;
-    ``levels`` (from :func:`route_levels`) saves recomputing the kept levels.
+    ``levels`` (from :func:`route_levels`) saves recomputing the kept levels;
+    ``order`` adds the spells and each customer's history.
     """
     rows = sequence_rows(data, missing_time="midnight")
     levels = levels or route_levels(data, top_n)
@@ -216,7 +230,7 @@ def route_model_rows(data: DataFrame, top_n: int = 10, levels: dict | None = Non
     rows = level_stats(rows, "out_dest_city", "amount", freq_out="dest_freq", mean_out="dest_mean", total=total)
     rows = cap_rare(rows, "gender", "gender_cap", kept=levels["gender"][0])
     rows = cap_rare(rows, "tier_name", "tier_cap", kept=levels["tier_name"][0])
-    return with_calendar(route_order(rows)).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
+    return with_calendar(order(rows)).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
 
 
 def route_model_frame_from(data: DataFrame) -> DataFrame:

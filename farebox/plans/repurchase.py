@@ -25,6 +25,7 @@ from farebox.plans.features import (
     route_levels,
     route_model_frame_from,
     route_model_rows,
+    route_order,
 )
 from farebox.session import materialize
 from farebox.sources.sinks import write_csv
@@ -46,17 +47,17 @@ def _keep_sampled(data: DataFrame, fraction: float, minimum: int, seed: int) ->
 # ------------------------------------------------------------ customer model
 
 
-def customer_rows_wide(data: DataFrame) -> tuple[DataFrame, list[str]]:
+def customer_rows_wide(data: DataFrame, tie: str = "purchase_id") -> tuple[DataFrame, list[str]]:
     """All customer model rows with numeric covariates and dummies, incomplete ones included."""
     levels = dummy_levels(sequence_rows(data), DUMMY_COLUMNS)
-    rows, dummies = one_hot_wide(customer_model_rows(data), levels)
+    rows, dummies = one_hot_wide(customer_model_rows(data, tie), levels)
     covariates = CUSTOMER_COVARIATES + dummies
     return rows.select("purchase_id", "email", "ts", "duration", "observed", *covariates), covariates
 
 
-def customer_design(data: DataFrame) -> tuple[DataFrame, list[str]]:
+def customer_design(data: DataFrame, tie: str = "purchase_id") -> tuple[DataFrame, list[str]]:
     """Complete-case customer model rows with numeric covariates and dummies."""
-    rows, covariates = customer_rows_wide(data)
+    rows, covariates = customer_rows_wide(data, tie)
     return materialize(rows.dropna()), covariates
 
 
@@ -100,11 +101,11 @@ def top_repurchase_scores(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def customer_repurchase_scores(
-    data: DataFrame, horizon: int = HORIZON, fraction: float = 1.0, minimum: int = 500, seed: int = 42
+    data: DataFrame, horizon: int = HORIZON, fraction: float = 1.0, minimum: int = 500, seed: int = 42, tie: str = "purchase_id"
 ) -> DataFrame:
     """Per customer, the mean in-sample probability of buying again within ``horizon`` days."""
     data = _keep_sampled(data, fraction, minimum, seed)
-    frame, covariates = customer_design(data)
+    frame, covariates = customer_design(data, tie)
     model = fit_cox(frame, covariates, checkpoint=False)
     scored = frame.select("email", model.probability(horizon).alias("p"))
     return scored.groupBy("email").agg(F.avg("p").alias("prob_30d"))
@@ -146,17 +147,23 @@ def write_customer_repurchase(spark: SparkSession, data_dir: str, out_path: str)
 # --------------------------------------------------------------- route model
 
 
-def route_design(data: DataFrame, top_n: int = TOP_N_LEVELS) -> tuple[DataFrame, list[str]]:
-    """Complete-case route model rows with numeric covariates and capped-level dummies."""
+def route_rows_wide(data: DataFrame, top_n: int = TOP_N_LEVELS, order=route_order) -> tuple[DataFrame, list[str]]:
+    """All route model rows with numeric covariates and capped-level dummies, incomplete ones included."""
     kept = route_levels(data, top_n)
     levels = {
         "gender_cap": capped_dummy_levels(*kept["gender"]),
         "tier_cap": capped_dummy_levels(*kept["tier_name"]),
     }
-    rows, dummies = one_hot_wide(route_model_rows(data, top_n, kept), levels)
+    rows, dummies = one_hot_wide(route_model_rows(data, top_n, kept, order), levels)
     covariates = ROUTE_COVARIATES + dummies
     keep = ["purchase_id", "email", "origin", "destination", "ts", "duration", "observed"] + covariates
-    return materialize(rows.select(*keep).dropna()), covariates
+    return rows.select(*keep), covariates
+
+
+def route_design(data: DataFrame, top_n: int = TOP_N_LEVELS) -> tuple[DataFrame, list[str]]:
+    """Complete-case route model rows with numeric covariates and capped-level dummies."""
+    rows, covariates = route_rows_wide(data, top_n)
+    return materialize(rows.dropna()), covariates
 
 
 def cox_fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ in-place update or merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 FILE_ROWS = 500_000
 
@@ -30,6 +30,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing this folder, on any file system that Spark reads."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def append_table(df: DataFrame, path: str) -> int:
     """Append rows and return how many were written (one pass, counted as written)."""
     from pyspark.sql import Observation
