@@ -9,6 +9,7 @@ those sums reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,16 +57,23 @@ def fit_logistic(
     max_iter: int = 100,
     tol: float = 1e-10,
     checkpoint: bool = True,
+    examples: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]] | None = None,
 ):
     """Newton iterations with step halving; ``c`` is the inverse penalty strength.
 
     The training rows are checkpointed before the iterations;
     ``checkpoint=False`` only caches them, for input the caller has
     already checkpointed.
+
+    ``examples`` serves training rows that are many times larger than what
+    they are made from: it turns a batch of ``df`` into feature matrices and
+    labels inside the tasks, anew in every pass, and ``label`` is not used.
     """
     checkpoint_root(df.sparkSession)
-    cols = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
-    projected = df.select(F.col(label).cast("double").alias("y"), *cols)
+    names = [f"x{i}" for i in range(len(features))]
+    cols = [F.col(f).cast("double").alias(n) for n, f in zip(names, features)]
+    projected = df if examples else df.select(F.col(label).cast("double").alias("y"), *cols)
+    examples = examples or (lambda pdf: iter([(pdf[names].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float))]))
     if checkpoint:
         staged = projected.persist(StorageLevel.MEMORY_AND_DISK)
         data = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,18 +82,14 @@ def fit_logistic(
         data = projected.persist(StorageLevel.MEMORY_AND_DISK)
     partitions = data.rdd.getNumPartitions()
     p = len(features) + 1
-    names = [f"x{i}" for i in range(len(features))]
 
     def sums(w):
         def part(batches):
             g = np.zeros(p)
             h = np.zeros((p, p))
             loss = 0.0
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.column_stack([pdf[names].to_numpy(dtype=float), np.ones(len(pdf))])
-                y = pdf["y"].to_numpy(dtype=float)
+            for x, y in (found for pdf in batches if len(pdf) for found in examples(pdf)):
+                x = np.column_stack([x, np.ones(len(x))])
                 z = x @ w
                 s = 1.0 / (1.0 + np.exp(-z))
                 ys = 2 * y - 1

@@ -10,13 +10,16 @@ who never touched the state as negatives, which makes the model trainable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import safe_ratio
 from farebox.models.logistic import LogisticModel, fit_logistic
 from farebox.operators import affinity
-from farebox.operators.joins import checked_broadcast
+from farebox.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from farebox.operators.keys import number_copies
 from farebox.plans.features import export
 from farebox.session import materialize
@@ -27,6 +30,10 @@ from farebox.sources.travel import parse_calendar, parse_travel
 TEST_SHARE = 0.2
 SEED = 42
 _SPLIT_BUCKETS = 1_000_000
+# The features that are the customer's own; the others depend on the event too.
+PROFILE_FEATURES = affinity.FEATURES[2:]
+# Customers whose pairs a task forms at once.
+PEOPLE_AT_ONCE = 1000
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,27 +79,29 @@ def event_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scored candidates
 
 
-def score_candidates(cand: DataFrame, parsed: DataFrame, c: float = 1.0) -> tuple[DataFrame, LogisticModel | None]:
-    """Candidates scored by the share, or by a logistic model when both labels occur."""
+def score_candidates(cand: DataFrame, parsed: DataFrame, c: float = 1.0) -> DataFrame:
+    """Candidates scored by a logistic model of whether the customer visited the state, or by the share if all or none did."""
     prof = affinity.profile(parsed)
     feat = cand.join(prof, on="email", how="left").withColumns(affinity.event_features(cand))
     feat = feat.withColumn("label", (F.col("visits") > 0).cast("int"))
     labels = feat.where(affinity.complete(feat)).select("label").distinct().limit(2).count()
     if labels < 2:
-        return feat.withColumn("probability", F.col("share").cast("double")), None
+        return feat.withColumn("probability", F.col("share").cast("double"))
     numbered = _with_occurrence(feat.where(affinity.complete(feat)), ["email", "event_name", "event_date", "event_city", "event_state"])
     train = numbered.where(_is_test(numbered) == 0)
     model = fit_logistic(train, affinity.FEATURES, "label", c=c)
-    return feat.withColumn("probability", model.probability(fill_null=0.0)), model
+    return feat.withColumn("probability", model.probability(fill_null=0.0))
 
 
 def event_affinity_scores(parsed: DataFrame, events: DataFrame, weighted: bool = False) -> DataFrame:
+    """Each candidate's score for the event. Where every share stems from a visit, a model has nothing to learn from, so
+    the share is the score; that is seen from the shares alone, before they meet the calendar."""
     shares = affinity.weighted_state_shares(parsed) if weighted else affinity.distinct_state_shares(parsed)
     cand = affinity.candidates(shares, events)
-    if weighted:
+    if weighted or shares.where("visits = 0").isEmpty():
         scored = cand.withColumn("probability", F.col("share").cast("double"))
     else:
-        scored, _ = score_candidates(cand, parsed)
+        scored = score_candidates(cand, parsed)
     return scored.select("email", "probability", "event_name", "event_date", "event_city")
 
 
@@ -118,28 +127,36 @@ def _with_occurrence(df: DataFrame, columns: list[str]) -> DataFrame:
     return number_copies(df, list(df.columns)).withColumnRenamed("__occurrence", "occurrence")
 
 
-def _is_test(df: DataFrame, seed: int = SEED, share: float = TEST_SHARE):
-    h = F.xxhash64(F.lit(seed), "email", "event_name", "event_date", "event_city", "event_state", "occurrence")
+def _is_test(event: DataFrame | Column, seed: int = SEED, share: float = TEST_SHARE) -> Column:
+    """Whether a customer's pair with the event is held out; ``event`` holds the calendar row's columns or fields."""
+    h = F.xxhash64(F.lit(seed), "email", *(event[c] for c in (*affinity.EVENT_COLUMNS, "occurrence")))
     return (F.pmod(h, F.lit(_SPLIT_BUCKETS)) < F.lit(int(share * _SPLIT_BUCKETS))).cast("int")
 
 
+def _people(parsed: DataFrame) -> DataFrame:
+    """Per customer, the profile and the states it touched."""
+    states = affinity.customer_states(parsed).groupBy("email").agg(F.collect_set("state").alias("states"))
+    return affinity.profile(parsed).join(states, on="email", how="left")
+
+
+def _numbered_events(events: DataFrame) -> DataFrame:
+    """Calendar rows; repeated ones are numbered, which gives each pair its own place in the seeded split."""
+    return number_copies(events.select(*affinity.EVENT_COLUMNS)).withColumnRenamed("__occurrence", "occurrence")
+
+
+def _touched(states, event_state):
+    return F.coalesce(F.array_contains(states, event_state).cast("int"), F.lit(0))
+
+
 def pair_frame(parsed: DataFrame, events: DataFrame) -> DataFrame:
     """One row per customer and calendar event row, with label and the six features.
 
     The calendar is a small fixed table (checked before broadcasting), so
     the customer profiles stream past it and every customer meets every
-    event without a shuffle. Repeated event rows are numbered first, which
-    gives each pair its occurrence number for the seeded split.
+    event without a shuffle.
     """
-    prof = affinity.profile(parsed)
-    states = affinity.customer_states(parsed).groupBy("email").agg(F.collect_set("state").alias("states"))
-    people = prof.join(states, on="email", how="left")
-    ev = number_copies(events.select(*affinity.EVENT_COLUMNS)).withColumnRenamed("__occurrence", "occurrence")
-    pairs = people.crossJoin(checked_broadcast(ev))
-    pairs = pairs.withColumns(affinity.event_features(pairs)).withColumn(
-        "label", F.coalesce(F.array_contains(F.col("states"), F.col("event_state")).cast("int"), F.lit(0))
-    )
-    return pairs
+    pairs = _people(parsed).crossJoin(checked_broadcast(_numbered_events(events)))
+    return pairs.withColumns(affinity.event_features(pairs)).withColumn("label", _touched(F.col("states"), F.col("event_state")))
 
 
 def event_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,42 +176,64 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete_pairs(spark, data_dir).select("email", *affinity.EVENT_COLUMNS, "test")
 
 
-def _two_labels(df: DataFrame) -> bool:
-    return df.select("label").distinct().limit(2).count() == 2
+def fit_pair_model(parsed: DataFrame, events: DataFrame, hold_out: bool) -> LogisticModel | None:
+    """Logistic model over all pairs of a complete customer profile and a calendar row; null unless both labels occur.
 
+    Only the customers are stored: the profile and ``marks``, one character per calendar row, which is the pair's
+    label or ``-`` where the pair is held out. The solver's tasks form the pairs from that in every pass.
+    """
+    calendar = _numbered_events(events).orderBy(*affinity.EVENT_COLUMNS, "occurrence").limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(calendar) > BROADCAST_ROW_LIMIT:
+        raise ValueError("the event calendar is too long to pair each of its rows with every customer")
+    if not calendar:
+        return None
+    fields = "event_name string, event_date date, event_city string, event_state string, occurrence int"
+    days = parsed.sparkSession.createDataFrame([(calendar,)], f"calendar array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")
+
+    def mark(event):
+        label = _touched(F.col("states"), event["event_state"]).cast("string")
+        return F.when(_is_test(event) == 1, "-").otherwise(label) if hold_out else label
+
+    people = _people(parsed).where(" and ".join(f"{c} is not null" for c in ("last_date", *PROFILE_FEATURES)))
+    people = people.crossJoin(F.broadcast(days)).select(  # ``days`` is one row
+        F.unix_date("last_date").alias("last_day"), F.coalesce("home_state", F.lit("")).alias("home_state"), *PROFILE_FEATURES,
+        F.array_join(F.transform("calendar", mark), "").alias("marks"),
+    )
+    people = materialize(people)
+    seen = people.agg(F.max(F.col("marks").contains("0")), F.max(F.col("marks").contains("1"))).first()
+    if not (seen[0] and seen[1]):
+        return None
+    event_day = np.array([(r.event_date - dt.date(1970, 1, 1)).days for r in calendar])
+    event_state = np.array([r.event_state or "-" for r in calendar])
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _complete_pairs(spark, data_dir)
-    if not _two_labels(rows):
-        return spark.createDataFrame([], "feature string, weight double")
-    model = fit_logistic(rows, affinity.FEATURES, "label")
-    return spark.createDataFrame(model.rows(), "feature string, weight double")
+    def pairs(pdf):
+        for first in range(0, len(pdf), PEOPLE_AT_ONCE):
+            part = pdf.iloc[first : first + PEOPLE_AT_ONCE]
+            marks = np.frombuffer("".join(part["marks"]).encode(), np.uint8).reshape(len(part), -1)
+            who, which = np.nonzero(marks != ord("-"))
+            to_event = event_day - part["last_day"].to_numpy()[:, None]
+            at_home = part["home_state"].to_numpy(str)[:, None] == event_state
+            yield np.column_stack([to_event[who, which], at_home[who, which], part[PROFILE_FEATURES].to_numpy(float)[who]]), marks[who, which] - float(ord("0"))
 
+    return fit_logistic(people, affinity.FEATURES, "", checkpoint=False, examples=pairs)
 
-def _split_model(spark: SparkSession, data_dir: str):
-    """Complete pairs written to the checkpoint folder, and the model fitted on the training share.
 
-    The written copy serves the label check, the fit and the hold-out rows,
-    so they all read the same pairs and nothing stays cached afterwards.
-    """
-    rows = materialize(_complete_pairs(spark, data_dir))
-    if not _two_labels(rows):
-        return rows, None
-    return rows, fit_logistic(rows.where(F.col("test") == 0), affinity.FEATURES, "label", checkpoint=False)
+def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = fit_pair_model(*_inputs(spark, data_dir), hold_out=False)
+    return spark.createDataFrame(model.rows() if model else [], "feature string, weight double")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, model = _split_model(spark, data_dir)
+    model = fit_pair_model(*_inputs(spark, data_dir), hold_out=True)
     if model is None:
         return spark.createDataFrame([], "test_rows bigint, accuracy double")
-    test = rows.where(F.col("test") == 1)
     hit = ((model.probability() >= 0.5).cast("int") == F.col("label")).cast("double")
-    return test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
+    return _complete_pairs(spark, data_dir).where("test = 1").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
 
 
 def event_affinity_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, events = _inputs(spark, data_dir)
-    _, model = _split_model(spark, data_dir)
+    model = fit_pair_model(parsed, events, hold_out=True)
     pairs = pair_frame(parsed, events)
     prob = model.probability(fill_null=0.0) if model is not None else F.lit(None).cast("double")
     return pairs.select("email", *affinity.EVENT_COLUMNS, "label", prob.alias("probability"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from farebox.models.logistic import fit_logistic
 from farebox.operators import affinity
-from farebox.plans.events import event_affinity_scores, pair_frame
+from farebox.plans import events as plans
+from farebox.plans.events import event_affinity_scores, fit_pair_model, pair_frame
 from farebox.sources.travel import parse_calendar, parse_travel
 from tests.helpers import export_rows
 
@@ -64,3 +65,25 @@ def test_logistic_matches_direct_optimum(spark):
     assert affinity.FEATURES
     p = df.select(m.probability().alias("p")).agg(F.min("p"), F.max("p")).first()
     assert 0.0 <= p[0] <= p[1] <= 1.0
+
+
+@pytest.mark.parametrize("hold_out", [False, True])
+def test_model_of_pairs_formed_in_the_tasks_equals_one_of_stored_pairs(spark, monkeypatch, hold_out):
+    monkeypatch.setattr(plans, "PEOPLE_AT_ONCE", 7)
+    rng = np.random.default_rng(8)
+    states = ["SP", "RJ", "MG", None]
+    trips = [
+        dict(
+            purchase_id=str(k), email=f"c{rng.integers(0, 40)}", purchase_date=f"2024-01-{rng.integers(1, 29):02d}", out_origin_state=states[rng.integers(0, 4)],
+            out_dest_state=states[rng.integers(0, 4)], amount=None if k % 9 == 0 else str(rng.integers(10, 90)), tickets="1" if k % 4 else "3",
+        )
+        for k in range(90)
+    ]
+    calendar = [("A", "1/2/2024", "Rio", "RJ"), ("A", "1/2/2024", "Rio", "RJ"), ("B", "9/3/2024", "BH", "MG"), ("C", "5/5/2024", None, None), ("D", "5/5/2024", "Manaus", "AM")]
+    parsed = parse_travel(export_rows(spark, trips))
+    events = parse_calendar(spark.createDataFrame(calendar, "event_name string, event_date string, event_city string, event_state string"))
+    pairs = pair_frame(parsed, events)
+    pairs = pairs.where(affinity.complete(pairs)).withColumn("test", plans._is_test(pairs))
+    want = fit_logistic(pairs.where("test = 0") if hold_out else pairs, affinity.FEATURES, "label")
+    got = fit_pair_model(parsed, events, hold_out)
+    assert dict(got.rows()) == pytest.approx(dict(want.rows()), rel=1e-6, abs=1e-9)
