@@ -4,13 +4,12 @@ Sequence features (previous and next purchase time, position, running sums of
 earlier amounts) are window functions over a customer's ordered rows. A plain
 ``Window.partitionBy(customer)`` puts every row of a customer into one task,
 and one agency account can hold a large share of all rows. So a sequence is
-cut into segments: first by customer and any leading order columns, then, where
-such a run has more than ``segment_rows`` rows, into equal slices of its time
+cut into segments if its customer has more than ``segment_rows`` rows: first by
+customer and any leading order columns, then into equal slices of its time
 span, one per ``segment_rows`` rows. Windows run per segment; a small
 per-segment summary (count, sums, first and last time) is ordered per customer
-to carry values across segment borders, and is joined back by segment. Most
-customers are one segment, and a customer of n rows has about
-n / ``segment_rows`` of them for each value of the leading columns.
+to carry values across segment borders, and is joined back by segment. All
+other customers, in most tables all of them, take one window and one shuffle.
 
 ``segment_rows=None`` runs one window per customer instead; it gives the
 same values and serves as the reference in tests.
@@ -18,7 +17,7 @@ same values and serves as the reference in tests.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +84,20 @@ def sequence_features(
     amounts) and ``prev_amount_null`` (whether the previous row's amount is
     null; null on the first row).
     """
-    lead_order = list(lead_order)
+    features = partial(_features, keys=keys, ts=ts, row_id=row_id, lead_order=list(lead_order), amount=amount, prefix=prefix)
+    if segment_rows is None:
+        return features(df, segment_rows=None)
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > segment_rows).select(*keys)
+    if large.isEmpty():
+        return features(df, segment_rows=None)
+    checkpoint_root(df.sparkSession)
+    large = checked_broadcast(large.checkpoint())
+    others = features(df.join(large, on=keys, how="left_anti"), segment_rows=None)
+    return others.unionByName(features(df.join(large, on=keys, how="left_semi"), segment_rows=segment_rows))
+
+
+def _features(df: DataFrame, keys, ts, row_id, lead_order, amount, prefix, segment_rows: int | None) -> DataFrame:
+    """The columns of :func:`sequence_features`, by one window per ``keys`` group or, with ``segment_rows``, by segments."""
     enc = {}
     seg_order = []
     for c in lead_order:

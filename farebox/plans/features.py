@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import calendar_features, elapsed_days
-from farebox.operators.encoding import cap_rare, frequency_encode, level_stats, mean_encode, top_levels
+from farebox.operators.encoding import cap_rare, level_stats, top_levels
 from farebox.operators.sequence import CENSORED_DURATION, SEGMENT_ROWS, sequence_features, spells
 from farebox.sources.tables import read_table
 from farebox.sources.travel import parse_travel, read_travel_view, sequence_rows
 
 CUSTOMER = "email"
 ROUTE = ["out_origin_city", "out_dest_city"]
+CITY_PREFIXES = {"out_origin_city": "origin", "out_dest_city": "dest"}
 
 CUSTOMER_COVARIATES = [
     "amount", "tickets", "days_since_prev", "prior_purchases", "prior_mean_amount",
@@ -219,15 +220,13 @@ def route_levels(data: DataFrame, top_n: int = 10) -> dict[str, tuple[list[str],
 def route_model_rows(data: DataFrame, top_n: int = 10, levels: dict | None = None, order=route_order) -> DataFrame:
     """All route-model rows with covariates and capped levels, before dropping incomplete ones.
 
-    City frequency and mean amount come from one aggregate per city column;
+    City frequencies and mean amounts come from one aggregate;
     ``levels`` (from :func:`route_levels`) saves recomputing the kept levels;
     ``order`` adds the spells and each customer's history.
     """
     rows = sequence_rows(data, missing_time="midnight")
     levels = levels or route_levels(data, top_n)
-    total = rows.count()
-    rows = level_stats(rows, "out_origin_city", "amount", freq_out="origin_freq", mean_out="origin_mean", total=total)
-    rows = level_stats(rows, "out_dest_city", "amount", freq_out="dest_freq", mean_out="dest_mean", total=total)
+    rows = level_stats(rows, CITY_PREFIXES, "amount")
     rows = cap_rare(rows, "gender", "gender_cap", kept=levels["gender"][0])
     rows = cap_rare(rows, "tier_name", "tier_cap", kept=levels["tier_name"][0])
     return with_calendar(order(rows)).withColumnsRenamed({"out_origin_city": "origin", "out_dest_city": "destination"})
@@ -243,19 +242,17 @@ def route_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_model_frame_from(export(spark, data_dir))
 
 
-def city_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sequence_rows(export(spark, data_dir), missing_time="midnight")
-    total = rows.count()
-    rows = frequency_encode(rows, "out_origin_city", "origin_freq", total)
-    rows = frequency_encode(rows, "out_dest_city", "dest_freq", total)
-    return rows.select("purchase_id", "origin_freq", "dest_freq")
+    return level_stats(rows, CITY_PREFIXES, "amount")
+
+
+def city_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_statistics(spark, data_dir).select("purchase_id", "origin_freq", "dest_freq")
 
 
 def city_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = sequence_rows(export(spark, data_dir), missing_time="midnight")
-    rows = mean_encode(rows, "out_origin_city", "amount", "origin_mean")
-    rows = mean_encode(rows, "out_dest_city", "amount", "dest_mean")
-    return rows.select("purchase_id", "origin_mean", "dest_mean")
+    return city_statistics(spark, data_dir).select("purchase_id", "origin_mean", "dest_mean")
 
 
 def cap_rare_levels(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
