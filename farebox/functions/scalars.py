@@ -25,8 +25,8 @@ UNKNOWN_REGION = "Desconhecida"
 
 # A plain or exponent-notation decimal number, '.' as separator, spaces around allowed.
 _NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_PATTERN = r"^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 
 
 def _col(c) -> Column:
@@ -48,7 +48,7 @@ def to_number(c) -> Column:
 def to_date_lenient(c) -> Column:
     """``YYYY-MM-DD`` text as a date; impossible or malformed dates give null."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_day_first_strict(c, what: str = "date") -> Column:
@@ -61,9 +61,8 @@ def parse_day_first_strict(c, what: str = "date") -> Column:
 
 def _time_seconds(t: Column) -> Column:
     """Seconds after midnight of ``HH:MM[:SS]`` text, null when not a valid clock time."""
-    h = F.regexp_extract(t, _TIME_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, _TIME_PATTERN, 2).cast("int")
-    s = F.coalesce(F.nullif(F.regexp_extract(t, _TIME_PATTERN, 4), F.lit("")).cast("int"), F.lit(0))
+    h, m, s = (F.substring(t, at, 2).try_cast("int") for at in (1, 4, 7))
+    s = F.coalesce(s, F.lit(0))  # the pattern allows a time without seconds
     ok = t.rlike(_TIME_PATTERN) & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, h * 3600 + m * 60 + s)
 

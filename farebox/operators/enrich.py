@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.scalars import email_from_name, keyed_draw, region_of_state
-from farebox.operators.joins import BROADCAST_ROW_LIMIT
+from farebox.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 
 # Given names and family names used for stand-in customers.
 FIRST_NAMES = (
@@ -94,7 +94,7 @@ def numbered_municipalities(municipalities: DataFrame, states: DataFrame) -> Dat
     """
     w = Window.orderBy("city", "state_id")
     numbered = municipalities.select("city", "state_id").withColumn("__idx", F.row_number().over(w) - 1)
-    return numbered.join(F.broadcast(states.select("state_id", "state")), on="state_id", how="left")
+    return numbered.join(checked_broadcast(states.select("state_id", "state")), on="state_id", how="left")
 
 
 def place_attributes(keys: DataFrame, municipalities: DataFrame, states: DataFrame, seed, key: str = "place_id") -> DataFrame:

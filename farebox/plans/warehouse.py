@@ -10,6 +10,7 @@ A rerun over the same records writes the same tables.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from farebox.sources.raw import (
     kept_records,
     quarantined,
 )
-from farebox.sources.sinks import write_csv, write_table
+from farebox.sources.sinks import publish_table, write_csv, write_table
 from farebox.sources.tables import RAW_PURCHASES, read_table
 from farebox.sources.travel import parse_calendar
 
@@ -195,14 +196,14 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_states(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "municipalities")
     s = read_table(spark, data_dir, "states")
-    joined = m.join(F.broadcast(s), on="state_id", how="left")
+    joined = m.join(checked_broadcast(s), on="state_id", how="left")
     return joined.select("city", "state_id", F.coalesce("state", F.lit("Desconhecida")).alias("state"))
 
 
 def region_of_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "municipalities")
     s = read_table(spark, data_dir, "states")
-    joined = m.join(F.broadcast(s), on="state_id", how="left")
+    joined = m.join(checked_broadcast(s), on="state_id", how="left")
     return joined.select("city", "state_id", region_of_state("state").alias("region"))
 
 
@@ -310,10 +311,12 @@ class WarehouseCheckError(RuntimeError):
     """The built tables break a key, reference or column limit."""
 
 
-def build_warehouse(raw_df: DataFrame, municipalities: DataFrame, states: DataFrame, seed=DEFAULT_SEED, as_of=DEFAULT_AS_OF):
-    """All warehouse tables as DataFrames (nothing written yet)."""
+def build_warehouse(
+    raw_df: DataFrame, municipalities: DataFrame, states: DataFrame, seed=DEFAULT_SEED, as_of=DEFAULT_AS_OF, fact: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All warehouse tables as DataFrames (nothing written yet); ``fact`` is the written fact table where there is one."""
     spark = raw_df.sparkSession
-    fact = fact_rows(raw_df)
+    fact = fact or fact_rows(raw_df)
     customers = customer_attributes(distinct_values(fact, ["customer_id"], "customer_id"), as_of, seed)
     places = place_attributes(distinct_values(fact, PLACE_COLUMNS, "place_id"), municipalities, states, seed)
     carriers = carrier_attributes(distinct_values(fact, CARRIER_COLUMNS, "carrier_id"), seed)
@@ -372,26 +375,30 @@ def violation_counts(problems: dict[str, DataFrame]) -> dict[str, int]:
 def load_warehouse_into(
     spark: SparkSession, data_dir: str, warehouse_dir: str, seed=DEFAULT_SEED, as_of=DEFAULT_AS_OF
 ) -> dict[str, str]:
-    """Create, load, enrich and check the warehouse tables, then write them.
+    """Create, load, enrich and check the warehouse tables, then publish them.
 
-    Each table is first persisted so the checks and the write share one
-    computation. Returns the path of every written table.
+    Every table is written to a folder of this run first. The dimensions are
+    read off the written fact table, and the checks read the written copies;
+    only if they pass do the copies become the warehouse's tables. Returns
+    the path of every table.
     """
-    tables = build_warehouse(
-        raw(spark, data_dir), read_table(spark, data_dir, "municipalities"), read_table(spark, data_dir, "states"), seed, as_of
-    )
-    cached = {name: df.persist() for name, df in tables.items()}
-    try:
-        check_warehouse(cached)
-        paths = {}
-        for name, df in cached.items():
-            path = f"{warehouse_dir.rstrip('/')}/{name}"
-            write_table(df, path)
-            paths[name] = path
-        return paths
-    finally:
-        for df in cached.values():
-            df.unpersist()
+    base = warehouse_dir.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{staging}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+
+    records = raw(spark, data_dir)
+    fact = stage("fact_purchase", fact_rows(records))
+    tables = build_warehouse(records, read_table(spark, data_dir, "municipalities"), read_table(spark, data_dir, "states"), seed, as_of, fact)
+    staged = {name: fact if name == "fact_purchase" else stage(name, df) for name, df in tables.items()}
+    check_warehouse(staged)
+    for name in staged:
+        publish_table(spark, f"{staging}/{name}", f"{base}/{name}")
+    own = spark._jvm.org.apache.hadoop.fs.Path(staging)  # made above; what is left in it has been published
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    return {name: f"{base}/{name}" for name in staged}
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -36,6 +36,17 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
 
+def publish_table(spark: SparkSession, staged: str, path: str) -> None:
+    """Make a table that this run has written to ``staged`` the one at ``path``.
+
+    A new table is moved there; over an existing one the rows are written as a new snapshot.
+    """
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staged, path))
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target) or not store.rename(source, target):
+        write_table(spark.read.parquet(staged), path)
+
+
 def append_table(df: DataFrame, path: str) -> int:
     """Append rows and return how many were written (one pass, counted as written)."""
     from pyspark.sql import Observation

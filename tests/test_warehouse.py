@@ -49,6 +49,25 @@ def test_load_warehouse_rerun_is_identical(spark, sf_small):
     assert warehouse.column_limit_violations(dims).count() == 0
 
 
+def test_a_failed_check_publishes_nothing(spark, odd_dir, monkeypatch):
+    base = tempfile.mkdtemp(prefix="farebox-wh-")
+
+    def fail(tables):
+        raise warehouse.WarehouseCheckError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "check_warehouse", fail)
+        with pytest.raises(warehouse.WarehouseCheckError):
+            warehouse.load_warehouse_into(spark, odd_dir, base)
+    assert all(name.startswith("_staging") for name in os.listdir(base))
+    for _ in range(2):  # a new warehouse, then over an existing one
+        paths = warehouse.load_warehouse_into(spark, odd_dir, base)
+        fact = spark.read.parquet(paths["fact_purchase"])
+        assert fact.count() == warehouse.fact_rows(read_table(spark, odd_dir, "raw_purchases")).count()
+        assert not [name for name in os.listdir(base) if name.startswith("_staging")][1:]  # that of the failed load
+        assert fact.select("customer_id").distinct().where("customer_id is not null").count() == spark.read.parquet(paths["dim_customer"]).count()
+
+
 def test_append_batch_adds_nothing_twice(spark, sf_small):
     base = tempfile.mkdtemp(prefix="farebox-app-")
     raw = read_table(spark, sf_small, "raw_purchases")
