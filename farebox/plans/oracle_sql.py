@@ -491,6 +491,28 @@ SELECT order_id, customer_id, purchase_date, purchase_time, out_origin_id, out_d
 FROM ranked WHERE r = 1"""
 
 
+# Every close is computed anew from all records that had landed by then.
+REVENUE_CLOSE_HISTORY_SQL = f"""WITH {RAW_RECORDS_CTE},
+closes AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)), date_trunc('month', max(loaded_at)), INTERVAL 1 MONTH)) AS close FROM kept
+),
+standing AS (
+  SELECT c.close, date_trunc('month', k.purchase_day) AS month, coalesce(k.amount_cents, 0) AS amount
+  FROM closes c JOIN kept k ON k.loaded_at < c.close + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (
+    PARTITION BY c.close, k.order_id ORDER BY k.loaded_at DESC, k.amount DESC NULLS LAST, k.purchase_day DESC NULLS LAST) = 1
+),
+sums AS (SELECT month, close, count(*) AS orders, sum(amount) AS revenue FROM standing WHERE month IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT month, min(close) AS first FROM sums GROUP BY 1),
+filled AS (
+  SELECT p.month, c.close, coalesce(s.orders, 0) AS orders, coalesce(s.revenue, 0) AS revenue
+  FROM spans p JOIN closes c ON c.close >= p.first LEFT JOIN sums s ON s.month = p.month AND s.close = c.close
+)
+SELECT strftime(month, '%Y-%m') AS purchase_month, strftime(close, '%Y-%m') AS close_month, orders,
+  revenue::DECIMAL(20, 2) AS revenue,
+  (revenue - coalesce(lag(revenue) OVER (PARTITION BY month ORDER BY close), 0))::DECIMAL(20, 2) AS change
+FROM filled"""
+
 COHORT_RETENTION_SQL = f"""WITH {RAW_RECORDS_CTE},
 m AS (SELECT DISTINCT customer_id, date_trunc('month', purchase_day) AS month FROM kept WHERE purchase_day IS NOT NULL AND customer_id IS NOT NULL),
 c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
@@ -578,6 +600,7 @@ def oracle_statements() -> dict[str, str]:
         "append_purchase_batch": APPEND_PURCHASE_BATCH_SQL,
         "upsert_orders": UPSERT_ORDERS_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
+        "revenue_close_history": REVENUE_CLOSE_HISTORY_SQL,
         "tier_refresh_history": TIER_REFRESH_HISTORY_SQL,
         "event_demand_lift": EVENT_DEMAND_LIFT_SQL,
     }
