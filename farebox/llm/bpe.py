@@ -2,15 +2,19 @@
 
 Texts are cut into chunks by their content: a rolling hash of the last bytes before a white space decides whether
 a chunk ends there, so the same words are cut the same way in every text. A worker keeps the token ids of the
-chunks it has seen; only new ones go to the tokenizer. Where two chunks meet, the letters on both sides are
-encoded together once per kind of join. If that differs from encoding them apart, the two chunks are joined and
-encoded as one, and this is repeated until no join differs, so the ids are those of the whole text.
+chunks it has seen; only new ones go to the tokenizer.
+
+Where a merge could cross the join of two chunks, the join is repaired: both chunks are encoded together, and if that
+differs from their ids apart, they become one chunk, whose own joins are tested again, until all joins agree. BPE ids
+are those of the whole text if they are right for every two neighbouring tokens, so agreement at all joins is enough.
+No merge can cross a join if no token of the vocabulary reaches from a character into the white space after it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +42,11 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts_of_16, self.cache_chunks = cuts_of_16, cache_chunks
+        self.kinds: dict[int, bool] = {}
         self.joins: dict[int, bool] = {}
+        self.merges_into = _white_space_in_merges(self.tokenizer.get_vocab())
+        if any(re.search(r"\s", x.content) for x in self.tokenizer.get_added_tokens_decoder().values()):
+            self.cuts_of_16 = 0  # such a token can span many chunks, so texts stay whole
         bar, a, b, both = self._tokenise(["|", "a", "b", "a\n|\nb"])
         self.bar = bar[0] if len(bar) == 1 and a + bar + b == both else None
         self._forget()
@@ -76,27 +84,53 @@ class ChunkEncoder:
             window = window * np.uint64(257) + data[np.maximum(space - back, 0)]
         cuts = space[(mix(window) & np.uint64(15)) < self.cuts_of_16]
         starts = np.zeros(len(data) + 1, bool)
-        starts[cuts[self._joins_agree(data, cuts)]] = True
+        starts[cuts] = True
         starts[offsets] = True
-        return np.flatnonzero(starts[:-1])
+        doubtful = cuts[self.merges_into[data[cuts]] | ~self._kinds_agree(data, cuts)]
+        return self._repair(data, np.flatnonzero(starts[:-1]), np.setdiff1d(doubtful, offsets))
 
-    def _joins_agree(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Whether the characters on both sides of each cut give the same ids together as apart."""
+    def _kinds_agree(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Whether the tokenizer splits at each cut, by one example for every kind of characters around it."""
         sides = np.zeros(len(cuts), np.uint64)
         for step in range(-4, 5):  # four bytes before the cut hold its last character, four after the space the next
             place = np.clip(cuts + step, 0, len(data) - 1)
             sides = (sides << np.uint64(7)) ^ (sides >> np.uint64(57)) ^ _CHARACTER_KIND[data[place]].astype(np.uint64)
-        new = np.array([k for k in np.unique(sides).tolist() if k not in self.joins], np.uint64)
+        new = np.array([k for k in np.unique(sides).tolist() if k not in self.kinds], np.uint64)
         if len(new):
             order = np.argsort(sides)
             places = cuts[order[np.searchsorted(sides[order], new)]].tolist()
             parts = [(_text(data[max(at - 4, 0) : at]), _text(data[at : at + 5])) for at in places]
-            ids = self._tokenise([x for left, right in parts for x in (left, right, left + right)])
-            for n, kind in enumerate(new.tolist()):
-                self.joins[kind] = ids[3 * n] + ids[3 * n + 1] == ids[3 * n + 2]
-        differ = [k for k, agree in self.joins.items() if not agree]
+            self.kinds.update(zip(new.tolist(), self._agree(parts, may_be_empty=True), strict=True))
+        differ = [k for k, agree in self.kinds.items() if not agree]
         return ~np.isin(sides, np.array(differ, np.uint64)) if differ else np.ones(len(cuts), bool)
 
+    def _agree(self, pairs: list[tuple[str, str]], may_be_empty: bool) -> list[bool]:
+        """Whether two neighbouring texts have the same ids together as apart.
+
+        A chunk of unknown characters has no ids, and the tokens on its two sides can merge. So it may not stay alone.
+        """
+        ids = self._tokenise([x for left, right in pairs for x in (left, right, left + right)])
+        return [left + right == both and (may_be_empty or bool(left and right)) for left, right, both in zip(ids[::3], ids[1::3], ids[2::3], strict=True)]
+
+    def _repair(self, data: np.ndarray, starts: np.ndarray, doubtful: np.ndarray) -> np.ndarray:
+        """Starts of the chunks that are left once every doubtful join agrees."""
+        while len(doubtful):
+            at = np.searchsorted(starts, doubtful)
+            end = np.append(starts[1:], len(data))
+            keys = span_hashes(data, starts, end)
+            joins = mix(keys[at - 1] * np.uint64(0x9E3779B97F4A7C15) + keys[at])
+            distinct, first, which = np.unique(joins, return_index=True, return_inverse=True)
+            if len(self.joins) > self.cache_chunks:
+                self.joins.clear()
+            new = [(k, at[n]) for k, n in zip(distinct.tolist(), first.tolist(), strict=True) if k not in self.joins]
+            pairs = [(_text(data[starts[n - 1] : starts[n]]), _text(data[starts[n] : end[n]])) for _, n in new]
+            self.joins.update(zip((k for k, _ in new), self._agree(pairs, may_be_empty=False), strict=True))
+            agree = np.array([self.joins[k] for k in distinct.tolist()])[which]
+            if agree.all():
+                break
+            starts, doubtful = np.delete(starts, at[~agree]), doubtful[agree]
+        return starts
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and where each text's ids start and end."""
         if not len(data):
@@ -140,9 +174,24 @@ class ChunkEncoder:
 _CHARACTER_KIND = np.arange(256, dtype=np.uint8)
 _CHARACTER_KIND[[*range(65, 91), *range(97, 123)]] = 97
 _CHARACTER_KIND[48:58] = 48
+#: How vocabularies write white space: as it is, as the letters of byte-level ones, or as a low block.
+_WHITE_MARKS = {chr(shift + b): b for shift in (0, 0x100) for b in np.flatnonzero(WHITE_SPACE).tolist()} | {"\u2581": 0x20}
 _encoders: dict[str, ChunkEncoder] = {}
 
 
+def _white_space_in_merges(vocabulary: dict[str, int]) -> np.ndarray:
+    """Marks the white-space bytes that a merge may take in after another character.
+
+    So it is if a token holds both, or if the vocabulary lacks the white space: its neighbours may then merge.
+    """
+    marks = "".join(_WHITE_MARKS)
+    reach = re.compile(f"[^{marks}]([{marks}])")
+    out = WHITE_SPACE.copy()
+    out[[b for mark, b in _WHITE_MARKS.items() if mark in vocabulary]] = False
+    out[[_WHITE_MARKS[x] for token in vocabulary for x in reach.findall(token)]] = True
+    return out
+
+
 def _text(data: np.ndarray) -> str:
     return data.tobytes().decode("utf-8", errors="ignore")
 

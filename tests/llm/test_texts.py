@@ -183,6 +183,39 @@ def test_joins_that_change_ids_are_repaired():
     assert ids.tolist() == made.encode(text).ids
 
 
+def test_joins_are_repaired_by_their_own_letters():
+    """Long words that merge with the white space after them, in a vocabulary that also lacks some characters."""
+    from tokenizers import AddedToken, Tokenizer, models
+
+    # Made up for the test: "abcdef " and "f g" are tokens, the tab and the letter x are unknown.
+    merges = [("a", "b"), ("c", "d"), ("e", "f"), ("ab", "cd"), ("abcd", "ef"), ("abcdef", " "), ("f", " "), ("f ", "g"), ("g", "a"), (" ", "g")]
+    tokens = [*"abcdefg |\n", *("".join(m) for m in merges)]
+    made = Tokenizer(models.BPE(vocab={t: k for k, t in enumerate(tokens)}, merges=merges))
+    draw = np.random.default_rng(8)
+    texts = ["".join(draw.choice(["abcdef", "f", "g", "a", " ", " ", "\t", "\n", "x", "ab"], n)) for n in draw.integers(0, 40, 500)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+    for added in (None, AddedToken("g a b", normalized=False)):
+        if added:
+            made.add_tokens([added])
+        encoder = bpe.ChunkEncoder.__new__(bpe.ChunkEncoder)
+        encoder._start(made, 16, 100)
+        ids, ends = encoder.encode(data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == [made.encode(t).ids for t in texts]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_vocabulary_that_keeps_white_space():
+    from tokenizers import Tokenizer
+
+    path = bpe.vocabulary_path("byte_bpe_50k.json")
+    plain, own = Tokenizer.from_file(path), bpe.ChunkEncoder(path)
+    texts = [t or "" for t in ODD_TEXTS] + ["a \u00a0 \u00a0 b  c\n\n d", "x.\n\n  y's 'll\t\tz ", "<|endoftext|> a"]
+    data = [t.encode() for t in texts]
+    ids, ends = own.encode(np.frombuffer(b"".join(data), np.uint8), np.append(0, np.cumsum([len(t) for t in data])))
+    for text, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_text_slices_and_words():
     import pyarrow as pa
 
