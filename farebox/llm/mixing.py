@@ -37,7 +37,8 @@ def fill_budgets(leaves: DataFrame, levels: list[str], weights: list[Column], to
     nodes = leaves.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
     tree = [nodes.select(*levels, "capacity")]
     for depth in range(len(levels) - 1, 0, -1):
-        tree.insert(0, tree[0].groupBy(*levels[:depth]).agg(F.sum("capacity").alias("capacity")))
+        usable = F.when(weights[depth] > 0, F.col("capacity")).otherwise(0.0)  # a child of no weight takes nothing
+        tree.insert(0, tree[0].groupBy(*levels[:depth]).agg(F.sum(usable).alias("capacity")))
     budgets = None
     for depth, (level, weight) in enumerate(zip(tree, weights, strict=True)):
         parents = levels[:depth]

@@ -128,7 +128,7 @@ def plain_fill(tree, weights, budget):
     """Budgets by repeated dealing: full children drop out, the others share again."""
     if not isinstance(tree, dict):
         return min(tree, budget)
-    capacity = lambda t: t if not isinstance(t, dict) else sum(map(capacity, t.values()))
+    capacity = lambda t: t if not isinstance(t, dict) else sum(capacity(v) for k, v in t.items() if weights[k] > 0)
     given, open_ = {}, {k for k in tree if weights[k] > 0}
     left = budget
     while open_:
@@ -145,8 +145,8 @@ def plain_fill(tree, weights, budget):
 
 @pytest.mark.parametrize("budget", [50.0, 700.0, 2500.0, 99999.0])
 def test_budgets_flow_to_siblings_first(spark, budget):
-    tree = {"x": {"p": 100.0, "q": 2000.0, "r": 30.0}, "y": {"p": 10.0, "s": 5.0}, "z": {"t": 400.0}}
-    weights = {"x": 1.0, "y": 3.0, "z": 1.0, "p": 2.0, "q": 1.0, "r": 1.0, "s": 1.0, "t": 0.5}
+    tree = {"x": {"p": 100.0, "q": 2000.0, "r": 30.0}, "y": {"p": 10.0, "s": 5.0}, "z": {"t": 400.0, "idle": 900.0}}
+    weights = {"x": 1.0, "y": 3.0, "z": 1.0, "p": 2.0, "q": 1.0, "r": 1.0, "s": 1.0, "t": 0.5, "idle": 0.0}
     leaves = spark.createDataFrame([(a, b, int(n)) for a, t in tree.items() for b, n in t.items()], "top string, leaf string, tokens long")
     weight = lambda c: F.create_map(*(F.lit(x) for kv in weights.items() for x in kv))[F.col(c)]
     got = {(r.top, r.leaf): r.budget for r in mixing.fill_budgets(leaves, ["top", "leaf"], [weight("top"), weight("leaf")], F.lit(budget), 1).collect()}
