@@ -61,13 +61,12 @@ class ToxicityModel:
     bias: float
 
 
-def fit_ftrl(examples: list[tuple[np.ndarray, int, float]], epochs: int = 3, alpha: float = 3.0, beta: float = 1.0, l1: float = 0.5, l2: float = 0.1, seed: int = 7) -> ToxicityModel:
-    """Fit on ``(slots of all occurrences, words in the text, label)``."""
+def fit_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int, float]], epochs: int = 3, alpha: float = 3.0, beta: float = 1.0, l1: float = 0.5, l2: float = 0.1, seed: int = 7) -> ToxicityModel:
+    """Fit on ``(slots and how often each occurs, words in the text, label)``."""
     z, n = np.zeros(SLOTS), np.zeros(SLOTS)
     bias_z = bias_n = 0.0
     rows = []
-    for slots, n_words, label in examples:
-        at, count = np.unique(slots, return_counts=True)
+    for at, count, n_words, label in examples:
         rows.append((at, count / np.sqrt(max(n_words, 1)), label))
     order = np.random.default_rng(seed)
     bias = 0.0
@@ -93,21 +92,24 @@ def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float,
 
 def _grams_of_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     slots, texts, n_words = gram_slots(data, offsets)
-    ends = np.concatenate([[0], np.cumsum(np.bincount(texts, minlength=len(offsets) - 1))]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(ends, slots[np.argsort(texts, kind="stable")])
-    return pa.StructArray.from_arrays([lists, pa.array(n_words.astype(np.int64))], names=["slots", "n_words"])
+    distinct, counts = np.unique(texts * SLOTS + slots, return_counts=True)
+    ends = np.searchsorted(distinct, np.arange(len(offsets)) * SLOTS).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(ends, x.astype(np.int32)) for x in (distinct % SLOTS, counts)]
+    return pa.StructArray.from_arrays([*lists, pa.array(n_words.astype(np.int64))], names=["slots", "counts", "n_words"])
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample with the columns ``text`` and ``label``; the driver reads the slots of its n-grams.
+    """Fit on a bounded sample with the columns ``text`` and ``label``; the driver reads the distinct
+    slots of each text's n-grams with their counts, at most ``SLOTS`` for a text of any length.
 
     The rows are put in an order of their own first, so the same sample gives the same model. An empty sample
     gives a model that scores every text 0.5.
     """
-    grams = text_udf(_grams_of_texts, "struct<slots:array<int>,n_words:bigint>")("text")
+    grams = text_udf(_grams_of_texts, "struct<slots:array<int>,counts:array<int>,n_words:bigint>")("text")
     rows = sample.select(grams.alias("grams"), F.col("label").cast("double").alias("label")).select("grams.*", "label").toArrow()
-    examples = [(x.values.to_numpy(), n, y) for x, n, y in zip(rows["slots"], rows["n_words"].to_pylist(), rows["label"].to_pylist(), strict=True)]
-    return fit_ftrl(sorted(examples, key=lambda e: (e[2], e[1], e[0].tobytes())))
+    columns = (rows["slots"], rows["counts"], rows["n_words"].to_pylist(), rows["label"].to_pylist())
+    examples = [(x.values.to_numpy(), c.values.to_numpy(), n, y) for x, c, n, y in zip(*columns, strict=True)]
+    return fit_ftrl(sorted(examples, key=lambda e: (e[3], e[2], e[0].tobytes(), e[1].tobytes())))
 
 
 def score_toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
