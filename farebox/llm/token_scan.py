@@ -28,7 +28,8 @@ def scan_blocks(spark: SparkSession, folder: str, separator: int, dtype: str = "
     of tokens is an error.
     """
     width = np.dtype(dtype).itemsize
-    files = [(name, size) for name, size in list_files(folder, suffix) if files is None or name in files]
+    wanted = None if files is None else set(files)
+    files = [(name, size) for name, size in list_files(folder, suffix) if wanted is None or name in wanted]
     if broken := [name for name, size in files if size % width]:
         raise ValueError(f"not a whole number of tokens: {broken[:3]}")
     table = spark.createDataFrame([(name, size // width) for name, size in files], "file string, tokens long")
