@@ -7,6 +7,9 @@ from the Spark code, and tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
+from farebox.plans.event_backtest import EVENT_AFFINITY_BACKTEST_SQL
+from farebox.plans.recommendations import DESTINATION_RECOMMENDATIONS_SQL
+
 _TOKENS = "('', 'NA', 'N/A', 'NULL', 'null', 'nan', 'NaN', 'None')"
 
 
@@ -603,4 +606,6 @@ def oracle_statements() -> dict[str, str]:
         "revenue_close_history": REVENUE_CLOSE_HISTORY_SQL,
         "tier_refresh_history": TIER_REFRESH_HISTORY_SQL,
         "event_demand_lift": EVENT_DEMAND_LIFT_SQL,
+        "event_affinity_backtest": EVENT_AFFINITY_BACKTEST_SQL,
+        "destination_recommendations": DESTINATION_RECOMMENDATIONS_SQL,
     }
