@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from farebox.llm.samples import labelled_sample
 from farebox.llm.textbatch import find_words, mix, text_udf
+from farebox.session import checkpoint_root
 
 PASSAGE_WORDS = 64
 #: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 4000
+#: Passages that these documents have together, at most (200 MB of features); long documents leave room for fewer of them.
+SAMPLE_PASSAGES = 400_000
 _CLASSES = np.full(256, 9, np.uint8)
 for _code, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), (32, 9, 11, 12, 13), (10,), b".,;:", b"!?", b"'\"()-", b"#*$%&|<>")):
     _CLASSES[list(_bytes)] = _code
@@ -128,9 +131,21 @@ def _features_of_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(features.ravel()))
 
 
-def fit_quality(sample: DataFrame) -> PassageModel:
-    """Fit on a bounded sample with the columns ``text`` and ``label``; the driver reads its passage features."""
-    rows = sample.select(text_udf(_features_of_texts, "array<float>")("text").alias("x"), "label").toArrow()
+def fit_quality(sample: DataFrame, max_passages: int = SAMPLE_PASSAGES) -> PassageModel:
+    """Fit on a bounded sample with the columns ``text`` and ``label``; the driver reads its passage features.
+
+    Texts are taken in a random order until they have ``max_passages`` passages together. A text with more than a
+    hundredth of these is not learned from, so that a few very long ones never stand for all. Every text is scored whole.
+    """
+    checkpoint_root(sample.sparkSession)
+    x = text_udf(_features_of_texts, "array<float>")("text")
+    rows = sample.select(F.xxhash64("text").alias("place"), "label", x.alias("x")).withColumn("passages", F.size("x") / N_FEATURES).checkpoint()
+    rows = rows.where(F.col("passages") <= max_passages / 100)
+    sizes = rows.select("place", "passages").toPandas().sort_values("place")  # two numbers for each text of the sample
+    beyond = sizes["place"][sizes["passages"].cumsum() > max_passages]
+    if len(beyond):
+        rows = rows.where(F.col("place") < int(beyond.iloc[0]))
+    rows = rows.select("x", "label").toArrow()
     bags = sorted(zip((x.values.to_numpy() for x in rows["x"]), rows["label"].to_pylist(), strict=True), key=lambda b: (b[1], len(b[0]), b[0].tobytes()))
     features = np.concatenate([b[0] for b in bags] or [np.zeros(0, np.float32)]).reshape(-1, N_FEATURES)
     text = np.repeat(np.arange(len(bags)), [len(b[0]) // N_FEATURES for b in bags])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_WHITE = ~WHITE_SPACE
@@ -59,9 +60,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np
 def text_udf(compute: Callable[[np.ndarray, np.ndarray], pa.Array], returns: str):
     """Arrow UDF for a text column; ``compute`` gets slices of the texts and returns one value for each.
 
-    The session's Arrow batches are cut to ``BATCH_BYTES``, so that runs of very long texts do not fill a worker.
+    Arrow batches are cut to ``BATCH_BYTES``, so that runs of very long texts do not fill a worker, unless the session
+    has a size of its own.
     """
-    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
     def apply(column: pa.Array) -> pa.Array:
         parts = [compute(*part) for part in text_slices(column)]

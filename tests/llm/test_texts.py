@@ -100,6 +100,17 @@ def test_one_junk_passage_is_seen(spark):
     assert np.mean([(r.p >= 0.5) == r.label for r in scores]) > 0.97
 
 
+def test_learned_passages_are_bounded(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(passage_attention, "fit_passage_model", lambda features, text, labels: learned.append((len(features), len(labels))))
+    rows = [(f"{k} " * 64 * (1 + k % 3), k % 2) for k in range(300)] + [("long " * 64 * 11, 1)]
+    table = spark.createDataFrame(rows, "text string, label int")
+    passage_attention.fit_quality(table)
+    passage_attention.fit_quality(table, 500)  # no text of more than 5 passages
+    passage_attention.fit_quality(table, 1100)
+    assert learned[0] == (611, 301) and 495 <= learned[1][0] <= 500 and 240 <= learned[1][1] <= 256 and learned[2] == (611, 301)
+
+
 def test_attention_gradients():
     draw = np.random.default_rng(5)
     m = {k: draw.normal(0, 0.5, s) for k, s in {"w": (6, 3), "b": 3, "v": (3, 3), "u": (3, 3), "a": 3, "c": 3, "d": 1}.items()}
@@ -216,6 +227,16 @@ def test_vocabulary_that_keeps_white_space():
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_batch_size_of_the_session_is_kept(spark):
+    before = spark.conf.get(textbatch.BATCH_SETTING)
+    try:
+        spark.conf.set(textbatch.BATCH_SETTING, "12345678")
+        textbatch.text_udf(lambda data, offsets: None, "bigint")
+        assert spark.conf.get(textbatch.BATCH_SETTING) == "12345678"
+    finally:
+        spark.conf.set(textbatch.BATCH_SETTING, before)
+
+
 def test_text_slices_and_words():
     import pyarrow as pa
 
