@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebox.operators.affinity import EVENT_COLUMNS
 from farebox.operators.joins import checked_broadcast
 from farebox.plans.features import export
+from farebox.session import materialize
 from farebox.sources.tables import read_table
 from farebox.sources.travel import STATE_COLUMNS, parse_calendar, parse_travel
 
@@ -55,7 +56,7 @@ def affinity_backtest(data: DataFrame, events: DataFrame, days: int = WINDOW_DAY
     events = events.withColumn("event", F.to_json(F.struct("event_date", "event_city", "event_state")))
     places = events.select("event", "event_date", "event_city", "event_state", "opens").distinct()
 
-    people = touched_states(bought)
+    people = materialize(touched_states(bought))
     asked = places.select("event", "opens", F.explode(F.array(F.nullif(F.col("event_state"), F.lit(ANY_STATE)), F.lit(ANY_STATE))).alias("state"))
     counts = score_changes(people).join(checked_broadcast(asked), "state").where("day < opens").groupBy("event", "level").agg(F.sum("change").alias("customers"))
 

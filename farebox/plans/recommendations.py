@@ -22,9 +22,11 @@ from farebox.session import checkpoint_root
 TOP = 10
 # Destinations of a set whose pairs one row forms; larger sets are dealt over several tasks.
 SLICE = 256
-# Size of a block of the table of city pairs, and the sets of destinations that meet a block in one task.
+# Size of a block of the table of city pairs, and the sets of destinations that meet a block in one task. The table is
+# sent to one task for every SETS_AT_ONCE sets, so it adds little to what the sets themselves take.
 BLOCK_CELLS = 8_000_000
-SETS_AT_ONCE = 50_000
+SETS_AT_ONCE = 500_000
+# Cells of the score table that a task holds at once, if no single set needs more.
 _AT_ONCE = 4_000_000
 
 
