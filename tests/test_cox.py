@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,18 @@ def test_vectors_are_summed_over_several_levels(spark):
 
     parts = spark.range(40).repartition(9).selectExpr("array(double(id), 1d) as v")
     assert sum_vectors(parts, 9, fan_in=2).tolist() == [780.0, 40.0]
+
+
+def test_packed_columns_come_back_exactly():
+    from farebox.models.cox import _pack, _unpack
+
+    columns = {
+        "t": [0, 9999, 40_000], "e": [0, 1, 1], "small": [-128.0, 0.0, 127.0], "halves": [0.5, 1e6, -2.25],
+        "exact": [0.1, 1e300, -1e-300], "large": [2.0**31, 2.0**53, 3.0],
+    }
+    frame, names = pd.DataFrame(columns), list(columns)[2:]
+    packed = list(_pack([frame, frame.iloc[:0], frame.iloc[:1]]))
+    blocks = list(_unpack([pd.concat(packed)], names))
+    assert [len(t) for t, _, _ in blocks] == [3, 1]
+    for (t, e, x), want in zip(blocks, [frame, frame.iloc[:1]], strict=True):
+        assert t.tolist() == want["t"].tolist() and e.tolist() == want["e"].tolist() and (x == want[names].to_numpy()).all()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from farebox.operators import keys as keymod
 from farebox.operators.orders import current_orders, merge_orders
 from farebox.operators.sampling import sample_keys
 from farebox.plans import warehouse
-from farebox.sources.tables import read_table
+from farebox.sources.tables import RAW_PURCHASES, read_table
 
 
 def test_purchase_keys_unique_and_stable(spark, odd_dir):
@@ -164,3 +165,16 @@ def test_warehouse_checks_pass_clean_tables_and_catch_broken_ones(spark, odd_dir
     orphaned = dict(tables, dim_customer=customers.where(F.col("customer_id") != first))
     with pytest.raises(warehouse.WarehouseCheckError, match="references check failed"):
         warehouse.check_warehouse(orphaned)
+
+
+def test_purchase_keys_group_the_records_once(spark, tmp_path):
+    record = ("o1", "c1", "2024-01-01", "08:00:00", "p1", "p2", None, None, "k1", None, 10.0, 1, dt.datetime(2024, 1, 2))
+    spark.createDataFrame([record, record], RAW_PURCHASES).write.parquet(f"{tmp_path}/raw_purchases.parquet")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = warehouse.fact_rows(warehouse.raw(spark, str(tmp_path)))
+        assert "ReusedExchange" in fact._jdf.queryExecution().executedPlan().toString()
+        assert len({r["purchase_id"] for r in fact.collect()}) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
